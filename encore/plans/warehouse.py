@@ -128,3 +128,28 @@ def row_counts(spark: SparkSession, namespace: str, names: Sequence[str]) -> dic
 
 def spec(name: str) -> TableSpec:
     return SPECS[name]
+
+
+def create_versioned_table(spark: SparkSession, table: str, columns_ddl: str) -> None:
+    """An external Parquet table whose contents are replaced by pointing it at a new folder."""
+    from encore.session import fresh_dir
+
+    location = fresh_dir(spark, "v0")
+    spark.createDataFrame([], columns_ddl).write.mode("overwrite").parquet(location)
+    spark.sql(f"CREATE TABLE {table} ({columns_ddl}) USING parquet LOCATION '{location}'")
+
+
+def merge_into(spark: SparkSession, table: str, batch: DataFrame, merge) -> None:
+    """Copy-on-write merge: write merge(current, batch) to a new folder, then repoint the table.
+
+    Readers see either the old or the new version; a failed merge leaves the
+    table on its old folder.
+    """
+    from encore.session import fresh_dir
+
+    current = spark.table(table)
+    merged = merge(current, batch)
+    location = fresh_dir(spark, "version")
+    merged.write.parquet(location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
