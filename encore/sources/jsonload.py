@@ -90,16 +90,22 @@ def parse_json_rows(
             f"{len(paths)} JSON paths for {len(spec.columns)} columns of {spec.name}"
         )
     rows = df.where(~is_blank(F.col(body)))
-    v = F.try_parse_json(F.col(body))
-    shaped = v.isNotNull() & _one_object(F.col(body))
-    values, reasons = [], [F.when(~shaped, F.lit("not exactly one JSON object"))]
-    for (name, dtype), path in zip(spec.columns, paths):
-        raw = F.variant_get(v, path, "string")
-        value, why = _typed(raw, name, dtype, spec.widths.get(name))
+    # Three small projections instead of one large one: parse once into a
+    # VARIANT, pull every column out as text, then type and check. Each step
+    # stays small enough for whole-stage code generation.
+    parsed = rows.select(*[F.col(k) for k in keep], F.col(body).alias("_body"),
+                         F.try_parse_json(F.col(body)).alias("_v"))
+    texts = parsed.select(
+        *keep,
+        (F.col("_v").isNotNull() & _one_object(F.col("_body"))).alias("_shaped"),
+        *[F.variant_get(F.col("_v"), path, "string").alias(f"_raw_{name}")
+          for (name, _), path in zip(spec.columns, paths)])
+    values, reasons = [], [F.when(~F.col("_shaped"), F.lit("not exactly one JSON object"))]
+    for name, dtype in spec.columns:
+        value, why = _typed(F.col(f"_raw_{name}"), name, dtype, spec.widths.get(name))
         values.append(value.alias(name))
         reasons.append(why)
-    reason = F.coalesce(*reasons)
-    out = rows.select(*[F.col(k) for k in keep], reason.alias("reason"), *values)
+    out = texts.select(*keep, F.coalesce(*reasons).alias("reason"), *values)
     loaded = F.col("reason").isNull()
     return out.select(
         *keep, "reason",
