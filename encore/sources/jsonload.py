@@ -90,11 +90,16 @@ def parse_json_rows(
             f"{len(paths)} JSON paths for {len(spec.columns)} columns of {spec.name}"
         )
     rows = df.where(~is_blank(F.col(body)))
-    # Three small projections instead of one large one: parse once into a
-    # VARIANT, pull every column out as text, then type and check. Each step
-    # stays small enough for whole-stage code generation.
-    parsed = rows.select(*[F.col(k) for k in keep], F.col(body).alias("_body"),
-                         F.try_parse_json(F.col(body)).alias("_v"))
+    # Parse once into a VARIANT, pull every column out as text, then type and
+    # check: small steps that each fit whole-stage code generation.
+    # The parse sits inside a one-row generator: the optimizer pushes filters
+    # and merges projections through plain projections, which would copy the
+    # parse into every later filter and column, but not through a generator.
+    # So each body is parsed exactly once however the result is used.
+    parsed = rows.select(
+        *[F.col(k) for k in keep], F.col(body).alias("_body"),
+        F.explode(F.array(F.struct(F.try_parse_json(F.col(body)).alias("v")))).alias("_p"),
+    ).select(*keep, "_body", F.col("_p.v").alias("_v"))
     texts = parsed.select(
         *keep,
         (F.col("_v").isNotNull() & _one_object(F.col("_body"))).alias("_shaped"),
@@ -105,7 +110,12 @@ def parse_json_rows(
         value, why = _typed(F.col(f"_raw_{name}"), name, dtype, spec.widths.get(name))
         values.append(value.alias(name))
         reasons.append(why)
-    out = texts.select(*keep, F.coalesce(*reasons).alias("reason"), *values)
+    # The typed row goes through the same kind of generator, so a later filter
+    # on the reason stops here instead of re-running the typing below it.
+    out = texts.select(
+        *keep,
+        F.explode(F.array(F.struct(F.coalesce(*reasons).alias("reason"), *values))).alias("_t"),
+    ).select(*keep, "_t.*")
     loaded = F.col("reason").isNull()
     return out.select(
         *keep, "reason",
