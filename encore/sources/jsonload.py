@@ -54,8 +54,10 @@ def is_blank(body: Column) -> Column:
 def _one_object(body: Column) -> Column:
     trimmed = F.trim(body, F.lit(" \t\r\n"))
     # Wrapping the text in brackets makes "{..}{..}" invalid (NULL) and "{..},{..}" length 2.
-    single = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1
-    return trimmed.startswith("{") & single
+    # "{..}{..}" gives NULL, which must count as "not one object", never as unknown.
+    single = F.coalesce(
+        F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1, F.lit(False))
+    return F.coalesce(trimmed.startswith("{"), F.lit(False)) & single
 
 
 def _typed(raw: Column, name: str, dtype: str, width: int | None) -> tuple[Column, Column]:
