@@ -21,6 +21,10 @@ def scratch() -> str:
 
 @pytest.fixture(scope="session")
 def spark(scratch):
+    # Python workers import the package from the repository folder.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in (root, os.environ.get("PYTHONPATH", "")) if p)
     session = (
         SparkSession.builder.master("local[*]")
         .appName("encore-tests")
