@@ -130,3 +130,19 @@ def songplays(events: DataFrame, song_rows: DataFrame, first_key: int = 1) -> Da
     return with_surrogate_key(
         songplays_unkeyed(events, song_rows), "songplay_id", FACT_ORDER, start=first_key
     ).select(*SONGPLAYS.names)
+
+
+# A dimension is broadcast only when it has at most this many rows (a few MB).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: Column, how: str = "left",
+                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a dimension to the fact, broadcasting it only when its size is checked small.
+
+    The dimension's rows are counted first (one cheap job over a small
+    table); above ``max_rows`` the join is left to Catalyst and AQE, which
+    shuffle both sides, so the broadcast never grows with the data.
+    """
+    small = dim.limit(max_rows + 1).count() <= max_rows
+    return fact.join(F.broadcast(dim) if small else dim, on, how)

@@ -343,8 +343,9 @@ def plays_with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     f = frames["songplays"].alias("f")
     u = frames["users"].withColumn("uid", F.col("user_id").cast("string")).alias("u")
     a = frames["artists"].alias("a")
-    joined = (f.join(u, (F.col("f.user_id") == F.col("u.uid")) & (F.col("f.level") == F.col("u.level")), "left")
-              .join(a, F.col("f.artist_id") == F.col("a.artist_id"), "left"))
+    with_users = star.join_dimension(
+        f, u, (F.col("f.user_id") == F.col("u.uid")) & (F.col("f.level") == F.col("u.level")))
+    joined = star.join_dimension(with_users, a, F.col("f.artist_id") == F.col("a.artist_id"))
     return joined.select(
         "f.songplay_id", "f.start_time", "f.user_id", "u.first_name", "u.last_name",
         "u.gender", "f.level", "f.artist_id", F.col("a.name").alias("artist_name"),
