@@ -78,6 +78,40 @@ def enforce(df: DataFrame, spec: TableSpec) -> None:
         raise ConstraintViolation(f"{spec.name}: {detail}")
 
 
+GUARD_MARK = "constraint violated:"
+
+
+def guarded(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The same rows, with every checked column wrapped in a guard that fails the task.
+
+    A NULL in a required column or a string longer than its width in UTF-8
+    bytes raises inside the writing job itself. The write's commit protocol
+    then discards every task's output, so the table is left unchanged, and
+    the input is read once instead of once for a check and once for the write.
+    """
+    out = []
+    for c in df.columns:
+        col = F.col(f"`{c}`")
+        if c in spec.widths:
+            col = F.when(F.octet_length(col) > spec.widths[c], F.raise_error(
+                F.lit(f"{GUARD_MARK} {spec.name}.{c} longer than {spec.widths[c]} bytes"))
+            ).otherwise(col)
+        if c in spec.required:
+            col = F.coalesce(col, F.raise_error(F.lit(f"{GUARD_MARK} {spec.name}.{c} is NULL")))
+        out.append(col.alias(c))
+    return df.select(*out)
+
+
+def violation_from(error: Exception) -> ConstraintViolation | None:
+    """The constraint violation a failed guarded write reports, if that is why it failed."""
+    text = str(error)
+    at = text.find(GUARD_MARK)
+    if at < 0:
+        return None
+    detail = text[at + len(GUARD_MARK):].split("\n")[0].split(" SQLSTATE")[0]
+    return ConstraintViolation(detail.strip().rstrip("."))
+
+
 def repeated_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Key values held by more than one row: (table_name, key_value, rows, distinct_rows).
 

@@ -30,8 +30,8 @@ ROWS_PER_BAND = 3
 MIN_LISTENERS = 20
 MIN_JACCARD = 0.5
 DAMPING = 0.85
-MAX_ITERATIONS = 100
-TOLERANCE = 1e-12
+MAX_ITERATIONS = 200
+TOLERANCE = 1e-10
 
 
 # ---------------------------------------------------------------- listener similarity
@@ -136,8 +136,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
              .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                      F.lit(1.0 / n).alias("rank"))
              .checkpoint())
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iterations):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         inflow = (share.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("inflow")))
@@ -146,9 +146,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
                            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
                            .alias("next"))
                    .checkpoint())
-        change = updated.agg(F.sum(F.abs(F.col("next") - F.col("rank")))).first()[0] or 0.0
+        # One pass gives both the change and the next step's dangling mass.
+        stats = updated.agg(
+            F.sum(F.abs(F.col("next") - F.col("rank"))).alias("change"),
+            F.sum(F.when(~F.col("has_out"), F.col("next"))).alias("dangling")).first()
         ranks = updated.select("id", "has_out", F.col("next").alias("rank"))
-        if change < tolerance:
+        dangling = stats["dangling"] or 0.0
+        if (stats["change"] or 0.0) < tolerance:
             break
     return ranks.select("id", "rank")
 

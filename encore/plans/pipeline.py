@@ -68,15 +68,16 @@ def _run_steps(steps: list[tuple[str, Callable[[], int]]]) -> list[tuple[str, in
     return out
 
 
-def _counted_append(df: DataFrame, namespace: str, spec: TableSpec) -> int:
+def _counted_append(df: DataFrame, namespace: str, spec: TableSpec,
+                    buckets: int = warehouse.DEFAULT_BUCKETS) -> int:
     """Check, append with the declared layout, and return how many rows were appended.
 
     The count is the stored table's row count after the commit minus before
     it (Parquet footers answer both), so it is what the table really gained.
     """
-    warehouse.create_table(df.sparkSession, namespace, spec)
+    warehouse.create_table(df.sparkSession, namespace, spec, buckets)
     before = warehouse.read(df.sparkSession, namespace, spec.name).count()
-    warehouse.append(df, namespace, spec)
+    warehouse.append(df, namespace, spec, buckets=buckets)
     return warehouse.read(df.sparkSession, namespace, spec.name).count() - before
 
 
@@ -131,7 +132,8 @@ def etl_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_star(spark: SparkSession, events: DataFrame, catalog: DataFrame, namespace: str,
-              ts_precision: str = "exact") -> list[tuple[str, int, str]]:
+              ts_precision: str = "exact",
+              buckets: int = warehouse.DEFAULT_BUCKETS) -> list[tuple[str, int, str]]:
     """Append users, songs, artists, time and songplays, checked before each write.
 
     Songplays are matched against the songs table as stored (so songs must
@@ -144,13 +146,13 @@ def load_star(spark: SparkSession, events: DataFrame, catalog: DataFrame, namesp
         rows = star.songplays(events, stored_songs, first_key=first)
         if ts_precision == "float32":
             rows = rows.withColumn("start_time", F.col("start_time").cast("float").cast("bigint"))
-        return _counted_append(rows, namespace, SONGPLAYS)
+        return _counted_append(rows, namespace, SONGPLAYS, buckets)
 
     steps = [
-        ("users", lambda: _counted_append(star.users(events), namespace, USERS)),
-        ("songs", lambda: _counted_append(star.songs(catalog), namespace, SONGS)),
-        ("artists", lambda: _counted_append(star.artists(catalog), namespace, ARTISTS)),
-        ("time", lambda: _counted_append(star.time(events, ts_precision), namespace, TIME)),
+        ("users", lambda: _counted_append(star.users(events), namespace, USERS, buckets)),
+        ("songs", lambda: _counted_append(star.songs(catalog), namespace, SONGS, buckets)),
+        ("artists", lambda: _counted_append(star.artists(catalog), namespace, ARTISTS, buckets)),
+        ("time", lambda: _counted_append(star.time(events, ts_precision), namespace, TIME, buckets)),
         ("songplays", fact),
     ]
     return _run_steps(steps)
@@ -204,7 +206,7 @@ def run(spark: SparkSession, files: DataFrame, lines: DataFrame, namespace: str,
     else:
         events = warehouse.read(spark, target, STAGING_EVENTS.name)
         catalog = warehouse.read(spark, target, STAGING_SONGS.name)
-        steps += load_star(spark, events, catalog, target, ts_precision)
+        steps += load_star(spark, events, catalog, target, ts_precision, buckets)
     if mode == "replace" and all(status == "ok" for _, _, status in steps):
         _publish(spark, target, namespace, buckets)
     return steps
@@ -294,7 +296,7 @@ def write_star_layout(spark: SparkSession, data_dir: str,
     rows = []
     for spec in (SONGPLAYS, SONGS, USERS, ARTISTS, TIME):
         warehouse.create_table(spark, namespace, spec, buckets)
-        warehouse.append(builders[spec.name], namespace, spec, check=False)
+        warehouse.append(builders[spec.name], namespace, spec, check=False, buckets=buckets)
         name = warehouse.qualified(namespace, spec.name)
         count = spark.table(name).count()
         rows.append((spec.name, count, stored_sorted(spark, name, spec.sort_by)))

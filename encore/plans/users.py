@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from encore.functions.text import CANCEL_PAGE, PLAY_PAGE, has_user, user_id_int
 from encore.functions.timeparts import MS_PER_DAY, utc_date
 from encore.operators.ordered import ffill_within, lag_within, position_within
+from encore.session import work_root
 from encore.sources.tables import listen_events
 
 DEFAULT_GAP_MS = 1_800_000
@@ -177,11 +178,15 @@ def gap_sessions(points: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
 
     Returns one row per point with its session's start time in ``session_start``.
     """
-    pts = points.select("uid", "ts").distinct().withColumn("_day", F.floor(F.col("ts") / MS_PER_DAY))
+    # Each ordered helper reads its input twice; checkpointing the stages in
+    # the shared checkpoint folder keeps the log from being re-read at every level.
+    work_root(points.sparkSession)
+    pts = (points.select("uid", "ts").distinct()
+           .withColumn("_day", F.floor(F.col("ts") / MS_PER_DAY)).checkpoint())
     with_prev = lag_within(pts, ["uid"], ["ts"], ["ts"], "_day")
     starts = with_prev.withColumn(
         "_start", F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_ms),
-                         F.col("ts")))
+                         F.col("ts"))).checkpoint()
     return ffill_within(starts, ["uid"], ["ts"], "_start", "_day", "session_start").select(
         "uid", "ts", "session_start")
 
@@ -200,7 +205,7 @@ def session_table(assigned: DataFrame) -> DataFrame:
 def sessionize_by_gap(spark: SparkSession, data_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Sessions rebuilt from activity gaps, compared with the logged session ids."""
     rows = _user_rows(listen_events(spark, data_dir)).select("uid", "ts", "sessionid")
-    assigned = gap_sessions(rows, gap_ms)
+    assigned = gap_sessions(rows, gap_ms).checkpoint()
     table = session_table(assigned)
     logged = (rows.join(assigned, ["uid", "ts"])
               .groupBy("uid", "session_start", "sessionid").agg(F.count(F.lit(1)).alias("n"))

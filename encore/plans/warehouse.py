@@ -5,9 +5,9 @@ Parquet; the fact and songs tables are bucketed on their distribution key and
 sorted on their sort key inside each bucket, the other dimensions are stored
 as range-partitioned, sorted files so Parquet min/max statistics skip blocks.
 
-Every write is checked first (NOT NULL and byte widths in one aggregate) and
-then committed by one Spark job, so a failed check or a failed job leaves the
-table as it was.
+Every write is checked as it runs: NOT NULL and byte-width guards sit in the
+written columns, so a violating row fails the writing job, whose commit
+protocol then discards all of its output and leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.quality import enforce
+from encore.operators.quality import guarded, violation_from
 from encore.session import shuffle_partitions
 from encore.tables import ALL_TABLES, SPECS, TableSpec
 
@@ -55,23 +55,25 @@ def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{namespace}.{table}")
 
 
-def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
+def laid_out(df: DataFrame, spec: TableSpec, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Rows arranged for the spec's layout before the write.
 
-    Bucketed tables hash-partition on the bucket key (the writer sorts each
-    bucket file on the sort key); other sorted tables are range-partitioned
-    and sorted so each file covers one key range in order.
+    Bucketed tables are hash-partitioned into exactly ``buckets`` partitions
+    on the bucket key, with the same hash the bucketed writer uses, so each
+    task writes one whole bucket file (the writer sorts it on the sort key).
+    Other sorted tables are range-partitioned and sorted so each file covers
+    one key range in order.
     """
     n = shuffle_partitions(df.sparkSession)
     if spec.bucket_by:
-        return df.repartition(n, F.col(spec.bucket_by))
+        return df.repartition(buckets, F.col(spec.bucket_by))
     if spec.sort_by:
         return df.repartitionByRange(n, F.col(spec.sort_by)).sortWithinPartitions(spec.sort_by)
     return df
 
 
 def append(df: DataFrame, namespace: str, spec: TableSpec, check: bool = True,
-           name: str | None = None) -> None:
+           name: str | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
     """Append by column position (INSERT INTO t SELECT ...), checked first."""
     if len(df.columns) != len(spec.columns):
         raise ValueError(
@@ -79,8 +81,14 @@ def append(df: DataFrame, namespace: str, spec: TableSpec, check: bool = True,
     typed = df.select(*[F.col(f"`{c}`").cast(t).alias(n)
                         for c, (n, t) in zip(df.columns, spec.columns)])
     if check:
-        enforce(typed, spec)
-    laid_out(typed, spec).write.insertInto(qualified(namespace, name or spec.name))
+        typed = guarded(typed, spec)
+    try:
+        laid_out(typed, spec, buckets).write.insertInto(qualified(namespace, name or spec.name))
+    except Exception as error:
+        violation = violation_from(error)
+        if violation is None:
+            raise
+        raise violation from None
 
 
 def append_by_position(df: DataFrame, table: str) -> None:

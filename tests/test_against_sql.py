@@ -75,8 +75,12 @@ def test_job_matches_sql(spark, tiny, name):
     assert_same(job(spark, tiny).collect(), duckdb_rows(tiny, sql))
 
 
-@pytest.mark.parametrize("name", ["surrogate_key", "match_plays_to_songs", "co_played_songs", "sessionize_by_gap",
-                                  "users_level_history", "top_songs_per_week"])
+# Jobs that write through the NOT NULL check refuse the odd tables (see below).
+WRITING = {"dim_users", "dim_songs", "dim_artists", "dim_time", "fact_songplays",
+           "append_songplays_continue_keys"}
+
+
+@pytest.mark.parametrize("name", sorted(set(CASES) - WRITING))
 def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     """The copy of the tables with NULLs, repeated rows and repeated keys."""
     job, sql = CASES[name]
