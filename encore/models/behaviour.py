@@ -30,6 +30,7 @@ from encore.functions.timeparts import MS_PER_DAY, from_epoch_ms
 from encore.operators.ranking import top_k_with_ties
 from encore.plans.reports import co_played_songs
 from encore.plans.star import build_songplays_unkeyed
+from encore.session import work_root
 from encore.sources.tables import listen_events
 
 # Pages of the app whose visit counts describe behaviour (the cancellation pages
@@ -76,8 +77,15 @@ def _held_out(df: DataFrame) -> DataFrame:
     return df.withColumn("held_out", F.pmod(F.xxhash64("user_id"), F.lit(HOLD_OUT_BUCKETS)) == 0)
 
 
-def _fit_scores(labelled: DataFrame, to_score: DataFrame) -> tuple[DataFrame, float | None]:
-    """Fit scaled logistic regression on the training users; scores and held-out AUC."""
+def _fit_scores(labelled: DataFrame, to_score: DataFrame | None) -> tuple[DataFrame, float | None]:
+    """Fit scaled logistic regression on the training users; scores and held-out AUC.
+
+    The labelled feature table (one row per user) is checkpointed once, so
+    the fitting passes and the scoring read it instead of the log.
+    """
+    work_root(labelled.sparkSession)
+    labelled = labelled.checkpoint()
+    to_score = labelled if to_score is None else to_score
     split = _held_out(labelled)
     train = split.where(~F.col("held_out"))
     model = Pipeline(stages=[
@@ -93,7 +101,7 @@ def _fit_scores(labelled: DataFrame, to_score: DataFrame) -> tuple[DataFrame, fl
     if test.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label").evaluate(test)
     scored = fitted.transform(to_score).select(
-        "user_id", vector_to_array("probability")[1].alias("score"))
+        "user_id", "label", vector_to_array("probability")[1].alias("score"))
     return scored, auc
 
 
@@ -106,7 +114,8 @@ def _with_auc(scores: DataFrame, auc: float | None) -> DataFrame:
 
 def listener_segments_of(events: DataFrame, k: int = SEGMENTS) -> DataFrame:
     """Users clustered by scaled behaviour features with k-means."""
-    feats = user_features(events)
+    work_root(events.sparkSession)
+    feats = user_features(events).checkpoint()
     model = Pipeline(stages=[
         _assembler(), StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment"),
@@ -138,9 +147,10 @@ def churn_scores(events: DataFrame) -> DataFrame:
     feats = user_features(before.drop("uid", "churned_at"))
     labelled = feats.join(churned.select(F.col("uid").alias("user_id"), F.lit(1.0).alias("label")),
                           "user_id", "left").fillna(0.0, subset=["label"])
-    scores, auc = _fit_scores(labelled, labelled)
-    out = scores.join(labelled.select("user_id", (F.col("label") == 1).alias("churned")), "user_id")
-    return _with_auc(out.select("user_id", "churned", F.col("score").alias("churn_probability")), auc)
+    scores, auc = _fit_scores(labelled, None)
+    out = scores.select("user_id", (F.col("label") == 1).alias("churned"),
+                        F.col("score").alias("churn_probability"))
+    return _with_auc(out, auc)
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +176,8 @@ def upgrade_scores(events: DataFrame) -> DataFrame:
     feats = user_features(free_rows.drop("uid", "upgraded_at"))
     labelled = feats.join(upgraded.select(F.col("uid").alias("user_id"), F.lit(1.0).alias("label")),
                           "user_id", "left").fillna(0.0, subset=["label"])
-    scores, auc = _fit_scores(labelled, labelled)
-    out = scores.join(labelled.select("user_id", (F.col("label") == 1).alias("upgraded")), "user_id")
+    scores, auc = _fit_scores(labelled, None)
+    out = scores.select("user_id", (F.col("label") == 1).alias("upgraded"), "score")
     return _with_auc(out.select("user_id", "upgraded", F.col("score").alias("upgrade_score")), auc)
 
 

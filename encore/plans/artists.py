@@ -10,7 +10,7 @@ pairs are considered. With 40 bands of 3 hashes a pair at Jaccard 0.6 is
 missed with probability below 1e-4.
 
 PageRank runs as a loop of DataFrame joins and aggregations over an edge
-table that is aggregated once; each iteration's ranks are checkpointed to the
+table that is aggregated once; each step's ranks are checkpointed to the
 shared checkpoint folder so lineage stays short and a lost executor only
 recomputes one step.
 """
@@ -141,6 +141,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         base = (1.0 - damping) / n + damping * dangling / n
         inflow = (share.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("inflow")))
+        # Ranks feed two branches of the next step, so each step is checkpointed:
+        # the plan stays one step long instead of doubling per step.
         updated = (ranks.join(inflow, "id", "left")
                    .select("id", "has_out", "rank",
                            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
