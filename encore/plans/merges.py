@@ -1,9 +1,9 @@
 """Keyed merges into stored tables: newly arrived song files into the songs table.
 
-Tables that are merged into are external Parquet tables updated copy-on-write
-(:func:`encore.plans.warehouse.merge_into`): the merged result is written to a
-new folder and the table is repointed, so readers see the old or the new
-version and a failed merge leaves the old one in place.
+Tables that are merged into are Parquet tables partitioned by a hash bucket
+of their key (:func:`encore.plans.warehouse.merge_keyed`): a merge reads and
+rewrites only the buckets holding keys of the batch, so its cost follows the
+batch, not the table.
 """
 
 from __future__ import annotations
@@ -52,14 +52,15 @@ def upsert_songs(spark: SparkSession, table: str, files: DataFrame, namespace: s
     bad = (parsed.where(F.col("reason").isNotNull()).select("file", "reason")
            .join(files.select("file", "body"), "file"))
     bad.write.mode("append").saveAsTable(f"{namespace}.quarantine_songs")
-    warehouse.merge_into(spark, table, newest_file_songs(parsed), merge_songs)
-    return spark.table(table)
+    warehouse.merge_keyed(spark, table, newest_file_songs(parsed), merge_songs, "song_id")
+    return spark.table(table).drop(warehouse.KEY_BUCKET)
 
 
 def upsert_songs_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs table from the catalog, then newly arrived song files merged in by song id."""
     namespace = fresh_namespace(spark, "songs_upsert")
     table = f"{namespace}.songs"
-    warehouse.create_versioned_table(spark, table, SONGS_MERGED_COLUMNS)
-    warehouse.merge_into(spark, table, catalog_songs(song_catalog(spark, data_dir)), merge_songs)
+    warehouse.create_keyed_table(spark, table, SONGS_MERGED_COLUMNS)
+    warehouse.merge_keyed(spark, table, catalog_songs(song_catalog(spark, data_dir)),
+                          merge_songs, "song_id")
     return upsert_songs(spark, table, song_files(spark, data_dir), namespace)

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from encore.operators import star
 from encore.operators.quality import ConstraintViolation
 from encore.plans import staging, warehouse
+from encore.plans import star as star_sql
 from encore.session import fresh_namespace
 from encore.sources import jsonload
 from encore.sources.tables import (listen_events, log_lines, song_catalog, song_files,
@@ -245,6 +246,16 @@ def etl_rerun_append(spark: SparkSession, data_dir: str, on_bad_input: str = "fa
 
 # ---------------------------------------------------------------- stored layout
 
+# Row counts the stored tables must hold (the builders' counts), each sorted.
+STAR_LAYOUT_SQL = f"""
+SELECT 'songplays' AS table_name, count(*) AS row_count, true AS sorted
+FROM ({star_sql.SONGPLAYS_UNKEYED_SQL})
+UNION ALL SELECT 'songs', count(*), true FROM ({star_sql.SONGS_SQL})
+UNION ALL SELECT 'users', count(*), true FROM ({star_sql.USERS_SQL})
+UNION ALL SELECT 'artists', count(*), true FROM ({star_sql.ARTISTS_SQL})
+UNION ALL SELECT 'time', count(*), true FROM ({star_sql.TIME_SQL})
+"""
+
 
 def _file_sorted_flags(stored: DataFrame, key: str) -> DataFrame:
     """(file, sorted) for every file of a stored table, in one pass with no shuffle.

@@ -258,6 +258,7 @@ def upsert_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     namespace = fresh_namespace(spark, "latest_users")
     table = f"{namespace}.users_latest"
-    warehouse.create_versioned_table(spark, table, LATEST_USERS_COLUMNS)
-    warehouse.merge_into(spark, table, user_snapshots(listen_events(spark, data_dir)), merge_latest)
-    return spark.table(table)
+    warehouse.create_keyed_table(spark, table, LATEST_USERS_COLUMNS)
+    warehouse.merge_keyed(spark, table, user_snapshots(listen_events(spark, data_dir)),
+                          merge_latest, "user_id")
+    return spark.table(table).drop(warehouse.KEY_BUCKET)

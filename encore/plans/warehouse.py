@@ -161,3 +161,51 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, merge) -> None
     merged.write.parquet(location)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
+
+
+KEY_BUCKET = "_bucket"
+
+
+def key_bucket(key: str, buckets: int):
+    """The hash bucket of a key column: which partition of a keyed table holds it."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def create_keyed_table(spark: SparkSession, table: str, columns_ddl: str) -> None:
+    """A Parquet table partitioned by key bucket, so a merge rewrites only the buckets it touches."""
+    from encore.session import fresh_dir
+
+    location = fresh_dir(spark, "keyed")
+    spark.sql(f"CREATE TABLE {table} ({columns_ddl}, {KEY_BUCKET} int) USING parquet "
+              f"PARTITIONED BY ({KEY_BUCKET}) LOCATION '{location}'")
+
+
+def merge_keyed(spark: SparkSession, table: str, batch: DataFrame, merge, key: str,
+                buckets: int = 64) -> None:
+    """Merge ``batch`` into a keyed table, rewriting only the key buckets the batch touches.
+
+    ``merge(current, batch)`` gets the stored rows of the touched buckets and
+    returns their new contents. The result is checkpointed to the shared
+    checkpoint folder (a table cannot be read and overwritten by one job)
+    and then replaces exactly those bucket partitions (dynamic partition
+    overwrite); untouched buckets are not read or written. Each bucket is
+    replaced whole, and because both merges here are idempotent a merge
+    interrupted during its commit is repaired by running it again.
+    """
+    from encore.session import work_root
+
+    work_root(spark)
+    incoming = batch.withColumn(KEY_BUCKET, key_bucket(key, buckets))
+    # At most ``buckets`` rows: a bounded table, safe to broadcast.
+    touched = F.broadcast(incoming.select(KEY_BUCKET).distinct())
+    stored = spark.table(table)
+    current = stored.join(touched, KEY_BUCKET, "left_semi").drop(KEY_BUCKET)
+    merged = merge(current, batch).withColumn(KEY_BUCKET, key_bucket(key, buckets)).checkpoint()
+    conf = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(conf)
+    spark.conf.set(conf, "dynamic")
+    try:
+        merged.select(*stored.columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(conf, previous)
+    spark.catalog.refreshTable(table)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from encore.plans import questions, reports, users
+from encore.plans import pipeline, questions, reports, users
 from encore.plans import star as star_jobs
 
 from oracle import assert_same, duckdb_rows
@@ -66,6 +66,7 @@ CASES = {
     "listening_streaks": (users.listening_streaks, users.STREAKS_SQL),
     "sessionize_by_gap": (users.sessionize_by_gap, users.SESSIONIZE_SQL),
     "upsert_users_latest": (users.upsert_users_latest, users.LATEST_USERS_SQL),
+    "write_star_layout": (pipeline.write_star_layout, pipeline.STAR_LAYOUT_SQL),
 }
 
 
