@@ -8,7 +8,7 @@ individual plays, so a hit song's plays collapse to one row before the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.text import PLAY_PAGE, fold_key, has_user, platform, state_codes, user_id_int
@@ -592,8 +592,86 @@ def co_played_songs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 
 
-# Reference SQL at the default k of each ranking report.
+# Plain-SQL statements at the default k of each ranking report.
 TOP_SONGS_SQL = TOP_SONGS_SQL_TEMPLATE.format(k=10)
 TOP_SONGS_PER_WEEK_SQL = TOP_SONGS_PER_WEEK_SQL_TEMPLATE.format(k=5)
 TOP_ARTISTS_SQL = TOP_ARTISTS_SQL_TEMPLATE.format(k=10)
 CO_PLAYED_SQL = CO_PLAYED_SQL_TEMPLATE.format(k=10)
+
+
+# ---------------------------------------------------------------- listening quality
+
+SKIP_RATES_SQL = f"""
+WITH p AS (SELECT DISTINCT sessionid, {_UID} AS uid, iteminsession, song, ts, length
+           FROM listen_events
+           WHERE page = 'NextSong' AND song IS NOT NULL AND NULLIF(userid, '') IS NOT NULL),
+n AS (SELECT *, lead(ts) OVER (PARTITION BY sessionid, uid
+                               ORDER BY iteminsession NULLS LAST, ts NULLS LAST,
+                                        song NULLS LAST, length NULLS LAST) AS next_ts FROM p)
+SELECT song, count(*) AS plays,
+       count(*) FILTER (WHERE next_ts IS NOT NULL AND length IS NOT NULL) AS followed,
+       count(*) FILTER (WHERE next_ts - ts < length * 1000) AS skips,
+       CAST(count(*) FILTER (WHERE next_ts - ts < length * 1000) AS DOUBLE)
+         / NULLIF(count(*) FILTER (WHERE next_ts IS NOT NULL AND length IS NOT NULL), 0)
+         AS skip_rate
+FROM n GROUP BY song
+"""
+
+
+def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each logged title is cut short: the next play starts before it could end.
+
+    Titled plays with a user, one per distinct (session, user, position,
+    title, time, length). A play is followed when a later play of the same
+    session and user exists and its length is known; it is skipped when the
+    next play starts less than its length after it. The window runs per
+    session, whose length is bounded, never per user.
+    """
+    plays = (_with_user(_plays(listen_events(spark, data_dir))).where(F.col("song").isNotNull())
+             .select("sessionid", "uid", "iteminsession", "song", "ts", "length").distinct())
+    w = Window.partitionBy("sessionid", "uid").orderBy(
+        *[F.col(c).asc_nulls_last() for c in ("iteminsession", "ts", "song", "length")])
+    nxt = plays.withColumn("next_ts", F.lead("ts").over(w))
+    followed = F.col("next_ts").isNotNull() & F.col("length").isNotNull()
+    skipped = followed & ((F.col("next_ts") - F.col("ts")) < F.col("length") * 1000)
+    per_song = nxt.groupBy("song").agg(
+        F.count(F.lit(1)).cast("bigint").alias("plays"),
+        F.count(F.when(followed, 1)).cast("bigint").alias("followed"),
+        F.count(F.when(skipped, 1)).cast("bigint").alias("skips"))
+    return per_song.withColumn(
+        "skip_rate", F.when(F.col("followed") > 0, F.col("skips") / F.col("followed")))
+
+
+ARTIST_MONTHLY_SQL = _FACT_SQL + """,
+d AS (SELECT DISTINCT song_id, CAST(duration AS DECIMAL(9,5)) AS duration FROM song_catalog)
+SELECT f.artist_id, year(epoch_ms(f.start_time)) AS year, month(epoch_ms(f.start_time)) AS month,
+       count(*) AS plays, count(DISTINCT f.user_id) AS listeners,
+       CAST(sum(d.duration) AS DOUBLE) / 3600 AS hours
+FROM f JOIN d ON f.song_id = d.song_id
+WHERE f.artist_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+def artist_listening_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, listeners and catalog listening hours per matched artist and calendar month.
+
+    Hours use the catalog duration of each matched song (one duration per
+    song id), summed exactly as decimals. Plays are pre-counted per
+    (artist, month, user, song) before the join with durations, so a hot
+    song's plays meet its duration once per listener and month.
+    """
+    fact = _fact(spark, data_dir).where(F.col("artist_id").isNotNull())
+    t = from_epoch_ms("start_time")
+    keyed = (fact.groupBy("artist_id", F.year(t).alias("year"), F.month(t).alias("month"),
+                          "user_id", "song_id").agg(F.count(F.lit(1)).alias("n")))
+    durations = (song_catalog(spark, data_dir)
+                 .select("song_id", F.col("duration").cast("decimal(9,5)").alias("duration"))
+                 .distinct())
+    joined = keyed.join(durations, "song_id")
+    per_user = joined.groupBy("artist_id", "year", "month", "user_id").agg(
+        F.sum("n").alias("n"), F.sum(F.col("duration") * F.col("n")).alias("seconds"))
+    return per_user.groupBy("artist_id", "year", "month").agg(
+        F.sum("n").cast("bigint").alias("plays"),
+        F.count("user_id").cast("bigint").alias("listeners"),
+        (F.sum("seconds").cast("double") / 3600).alias("hours"))

@@ -18,7 +18,7 @@ from encore.sources.tables import (listen_events, song_catalog, songplay_history
                                    staged_event_tables, staged_events, staged_songs)
 from encore.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 USERS_SQL = """
 SELECT DISTINCT CAST(NULLIF(userid, '') AS INTEGER) AS user_id, firstname AS first_name,

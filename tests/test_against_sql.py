@@ -67,6 +67,8 @@ CASES = {
     "sessionize_by_gap": (users.sessionize_by_gap, users.SESSIONIZE_SQL),
     "upsert_users_latest": (users.upsert_users_latest, users.LATEST_USERS_SQL),
     "write_star_layout": (pipeline.write_star_layout, pipeline.STAR_LAYOUT_SQL),
+    "song_skip_rates": (reports.song_skip_rates, reports.SKIP_RATES_SQL),
+    "artist_listening_monthly": (reports.artist_listening_monthly, reports.ARTIST_MONTHLY_SQL),
 }
 
 
