@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from encore.plans import pipeline, questions, reports, users
+from encore.plans import calendar, pipeline, questions, reports, users
 from encore.plans import star as star_jobs
 
 from oracle import assert_same, duckdb_rows
@@ -69,6 +69,11 @@ CASES = {
     "write_star_layout": (pipeline.write_star_layout, pipeline.STAR_LAYOUT_SQL),
     "song_skip_rates": (reports.song_skip_rates, reports.SKIP_RATES_SQL),
     "artist_listening_monthly": (reports.artist_listening_monthly, reports.ARTIST_MONTHLY_SQL),
+    "filter_plays": (calendar.filter_plays, calendar.PLAYS_SQL),
+    "filter_titled_plays": (calendar.filter_titled_plays, calendar.TITLED_PLAYS_SQL),
+    "epoch_to_timestamp": (calendar.epoch_to_timestamp, calendar.EPOCH_TO_TIMESTAMP_SQL),
+    "calendar_parts": (calendar.calendar_parts, calendar.CALENDAR_PARTS_SQL),
+    "calendar_names": (calendar.calendar_names, calendar.CALENDAR_NAMES_SQL),
 }
 
 
