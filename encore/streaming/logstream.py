@@ -240,9 +240,23 @@ FACT_DDL = SONGPLAYS.ddl()
 FACT_QUARANTINE_DDL = ", ".join(f"{c} {t}" for c, t in SONGPLAYS.columns if c != "songplay_id")
 
 
+KEY_LEDGER_DDL = "last_key bigint"
+
+
+def _ledger(fact_path: str) -> str:
+    return f"{fact_path}_keys"
+
+
 def seed_fact_table(history: DataFrame, fact_path: str) -> None:
-    """Store existing fact rows as batch -1 of the fact folder (done once, before streaming)."""
+    """Store existing fact rows as batch -1 of the fact folder, and their largest key.
+
+    Done once, before streaming. The key ledger holds one row per batch (the
+    last key it used), so later batches find where to continue without
+    scanning the fact table.
+    """
     write_batch(history.select(*SONGPLAYS.names), fact_path, -1)
+    top = history.agg(F.max("songplay_id").cast("bigint").alias("last_key"))
+    write_batch(top, _ledger(fact_path), -1)
 
 
 def songplays_append_stream(spark: SparkSession, source: str, songs: DataFrame, fact_path: str,
@@ -251,8 +265,8 @@ def songplays_append_stream(spark: SparkSession, source: str, songs: DataFrame,
                             until_drained: bool = True) -> StreamingQuery:
     """Turn each micro-batch's titled plays into fact rows and append them with new keys.
 
-    Keys continue after the largest key of all earlier batches (read from the
-    fact folder below this batch id, so a replayed batch gets the same keys).
+    Keys continue after the last key of all earlier batches, read from the
+    key ledger below this batch id, so a replayed batch gets the same keys.
     Rows with a NULL required column go to the quarantine folder instead.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -263,11 +277,15 @@ def songplays_append_stream(spark: SparkSession, source: str, songs: DataFrame,
             for c in FACT_REQUIRED:
                 complete = complete & F.col(c).isNotNull()
             write_batch(facts.where(~complete), quarantine_path, batch_id)
-            earlier = _read_batches(spark, fact_path, FACT_DDL).where(F.col("batch_id") < batch_id)
-            top = earlier.agg(F.max("songplay_id")).first()[0] or 0
+            ledger = _read_batches(spark, _ledger(fact_path), KEY_LEDGER_DDL)
+            top = ledger.where(F.col("batch_id") < batch_id).agg(F.max("last_key")).first()[0] or 0
             keyed = with_surrogate_key(facts.where(complete), "songplay_id",
-                                       star.FACT_ORDER, start=top + 1)
+                                       star.FACT_ORDER, start=top + 1).persist()
             write_batch(keyed.select(*SONGPLAYS.names), fact_path, batch_id)
+            last = keyed.agg(F.coalesce(F.max("songplay_id"), F.lit(top)).cast("bigint")
+                             .alias("last_key"))
+            write_batch(last, _ledger(fact_path), batch_id)
+            keyed.unpersist()
         finally:
             facts.unpersist()
 

@@ -86,3 +86,31 @@ def test_session_stream_merges_sessions_on_late_lines(spark):
     # User 7: minutes 0-3 and the late minute 40 are more than 30 minutes apart: two
     # sessions, then the next day's line a third. User 8: one session.
     assert got == [(7, 1, 4), (7, 2, 1), (7, 3, 1), (8, 1, 3)]
+
+
+def test_fact_stream_keys_continue_across_batches_and_restarts(spark):
+    from encore.operators import star
+    from rows import song
+    import json as _json
+
+    folder = fresh_dir(spark, "stream_facts_test")
+    fact_path, quarantine, ckpt = f"{folder}/facts", f"{folder}/quarantine", f"{folder}/ckpt"
+    history = spark.createDataFrame(
+        [(41, BASE_TS - 10, "7", "free", None, None, "1", "Here", "agent")],
+        "songplay_id bigint, start_time bigint, user_id string, level string, song_id string, "
+        "artist_id string, session_id string, location string, user_agent string")
+    logstream.seed_fact_table(history, fact_path)
+    songs = star.songs(spark.createDataFrame([_json.loads(_json.dumps(song()))]).selectExpr(
+        "artist_id", "CAST(artist_latitude AS float) AS artist_latitude", "artist_location",
+        "CAST(artist_longitude AS float) AS artist_longitude", "artist_name",
+        "CAST(duration AS decimal(9,5)) AS duration", "CAST(num_songs AS int) AS num_songs",
+        "song_id", "title", "CAST(year AS int) AS year"))
+    source = f"{folder}/landing-*"
+    for i, bodies in enumerate(_batches()):
+        _land(spark, folder, i, bodies)
+        logstream.songplays_append_stream(spark, source, songs, fact_path, quarantine, ckpt,
+                                          files_per_batch=1)
+    logstream.songplays_append_stream(spark, source, songs, fact_path, quarantine, ckpt)
+    keys = sorted(r["songplay_id"] for r in logstream.songplays_result(spark, fact_path).collect())
+    # 4 + 3 + 2 titled plays after the stored key 41 (the Home line is not a play).
+    assert keys == [41] + list(range(42, 51))
