@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.timeparts import utc_date
-from encore.plans import warehouse
 from encore.session import fresh_namespace
 from encore.sources import jsonload
 from encore.sources.tables import log_lines, song_files
