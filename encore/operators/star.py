@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from encore.functions.keys import with_surrogate_key
 from encore.functions.text import PLAY_PAGE
 from encore.functions.timeparts import as_float32_ms, calendar_columns
+from encore.operators.skew import salted_join
 from encore.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 
 FACT_ORDER = [c for c in SONGPLAYS.names if c != "songplay_id"]
@@ -87,22 +88,17 @@ def time(events: DataFrame, ts_precision: str = "exact") -> DataFrame:
     )
 
 
-def match_condition(play: DataFrame, song: DataFrame) -> Column:
-    """Exact title and duration, both already DECIMAL(9,5); the artist is ignored."""
-    return (play["song"] == song["title"]) & (play["length"] == song["duration"])
-
-
 def match_songs(titled: DataFrame, song_rows: DataFrame) -> DataFrame:
     """Each titled play left-joined to every song row with its title and duration.
 
     k matching rows give k rows; no match (or a NULL length) gives one row with
-    NULL song columns. No broadcast is forced: the catalog grows with the data,
-    so Catalyst and AQE choose broadcast only when its measured size allows,
-    and AQE splits the partitions of very popular titles.
+    NULL song columns. Play popularity is heavily skewed (a hit can hold a
+    large share of all plays), so the join salts the hot (title, length)
+    keys found on a sample; the catalog grows with the data, so it is never
+    forced into a broadcast.
     """
-    p = titled.alias("p")
-    s = song_rows.select("title", "duration", "song_id", "artist_id").alias("s")
-    return p.join(s, match_condition(p, s), "left")
+    songs_side = song_rows.select("title", "duration", "song_id", "artist_id")
+    return salted_join(titled, songs_side, ["song", "length"], ["title", "duration"], how="left")
 
 
 def songplays_unkeyed(events: DataFrame, song_rows: DataFrame) -> DataFrame:
@@ -114,14 +110,12 @@ def songplays_unkeyed(events: DataFrame, song_rows: DataFrame) -> DataFrame:
         song_rows,
     )
     return matched.select(
-        F.col("p.ts").cast("bigint").alias("start_time"),
-        F.col("p.userId").cast("int").cast("string").alias("user_id"),
-        F.col("p.level").alias("level"),
-        F.col("s.song_id").alias("song_id"),
-        F.col("s.artist_id").alias("artist_id"),
-        F.col("p.sessionId").cast("string").alias("session_id"),
-        F.col("p.location").alias("location"),
-        F.col("p.userAgent").alias("user_agent"),
+        F.col("ts").cast("bigint").alias("start_time"),
+        F.col("userId").cast("int").cast("string").alias("user_id"),
+        "level", "song_id", "artist_id",
+        F.col("sessionId").cast("string").alias("session_id"),
+        "location",
+        F.col("userAgent").alias("user_agent"),
     )
 
 
