@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from encore.functions.text import CANCEL_PAGE, PLAY_PAGE, has_user, user_id_int
 from encore.functions.timeparts import MS_PER_DAY, from_epoch_ms
 from encore.operators.ranking import top_k_with_ties
+from encore.operators.skew import salted_join
 from encore.plans.reports import co_played_songs
 from encore.plans.star import build_songplays_unkeyed
 from encore.session import work_root
@@ -196,7 +197,9 @@ def recommend_songs(fact: DataFrame, neighbours: DataFrame, k: int = 10) -> Data
     """
     played = (fact.where(F.col("song_id").isNotNull() & F.col("user_id").isNotNull())
               .groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("plays")))
-    candidates = (played.join(neighbours, "song_id")
+    # A hit's listeners all meet its neighbour list: the join salts hot songs.
+    near = neighbours.select(F.col("song_id").alias("near_song"), "other_song_id", "together")
+    candidates = (salted_join(played, near, ["song_id"], ["near_song"], how="inner")
                   .groupBy("user_id", F.col("other_song_id").alias("song_id"))
                   .agg(F.sum(F.col("plays") * F.col("together")).cast("double").alias("score")))
     fresh = candidates.join(played.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti")

@@ -6,10 +6,11 @@ Arrow-batched pandas UDF, and it is applied to distinct texts only (titles
 and artist names), never to every play.
 
 The join runs on distinct match keys: plays are first reduced to distinct
-(normalized title, length, normalized artist) keys, the keys are joined to
-the catalog on the normalized title and filtered by the length tolerance and
-the artist rule, and the resulting key-to-song table is joined back to the
-plays. A hot title's millions of plays therefore meet the catalog once.
+(title, length, artist) keys, the keys are normalized and joined to the
+catalog on the normalized title and filtered by the length tolerance and the
+artist rule, and the resulting key-to-song table is joined back to the plays
+once, with hot titles salted. A hot title's millions of plays therefore meet
+the catalog once, and its join-back is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import PLAY_PAGE, normalize_text, user_id_int
+from encore.operators.skew import salted_join
 from encore.sources.tables import listen_events, song_catalog
 
 LENGTH_TOLERANCE = "0.0001"
@@ -34,6 +36,10 @@ def _precise(c: str):
     return F.col(c).cast("decimal(24,10)")
 
 
+# Stands in for NULL in join keys, so NULL artists and lengths join like values.
+_ABSENT = "\u0000"
+
+
 def fuzzy_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """(ts, user_id, session_id, item_in_session, song_id) per titled play and matched song."""
     plays = (events.where((F.col("page") == PLAY_PAGE) & F.col("song").isNotNull())
@@ -41,27 +47,37 @@ def fuzzy_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
                      F.col("sessionid").alias("session_id"),
                      F.col("iteminsession").alias("item_in_session"), "song", "length", "artist")
              .distinct())
-    titles = normalized(plays, "song", "song_n")
-    artists = normalized(plays, "artist", "artist_n")
-    keyed = plays.join(titles, "song").join(artists, "artist", "left")
+
+    # All matching happens on distinct (title, length, artist) keys of the plays.
+    keys = plays.select("song", "length", "artist").distinct()
+    keys_n = (keys.join(normalized(keys, "song", "song_n"), "song")
+              .join(normalized(keys, "artist", "artist_n"), "artist", "left"))
 
     songs = catalog.select("song_id", "title", "duration", "artist_name").distinct()
-    catalog_titles = normalized(songs, "title", "title_n")
     names = normalized(songs, "artist_name", "name_n").withColumn(
         "feat_n", F.split(F.col("name_n"), FEATURING, 2)[0])
-    songs_n = (songs.join(catalog_titles, "title").join(names, "artist_name", "left")
+    songs_n = (songs.join(normalized(songs, "title", "title_n"), "title")
+               .join(names, "artist_name", "left")
                .select("song_id", "title_n", "duration", "name_n", "feat_n"))
 
-    keys = keyed.select("song_n", "length", "artist_n").distinct()
-    close = F.abs(_precise("length") - _precise("duration")) <= F.lit(LENGTH_TOLERANCE).cast("decimal(24,10)")
+    close = (F.abs(_precise("length") - _precise("duration"))
+             <= F.lit(LENGTH_TOLERANCE).cast("decimal(24,10)"))
     artist_ok = (F.col("artist_n").isNull() | (F.col("artist_n") == F.col("name_n"))
                  | (F.col("artist_n") == F.col("feat_n")))
-    key_songs = (keys.join(songs_n, keys["song_n"] == songs_n["title_n"])
+    key_songs = (keys_n.join(songs_n, keys_n["song_n"] == songs_n["title_n"])
                  .where(close & F.coalesce(artist_ok, F.lit(False)))
-                 .select("song_n", "length", "artist_n", "song_id").distinct())
-    match_on = ((keyed["song_n"] == key_songs["song_n"]) & (keyed["length"] == key_songs["length"])
-                & keyed["artist_n"].eqNullSafe(key_songs["artist_n"]))
-    matched = keyed.join(key_songs, match_on, "left")
+                 .select(F.col("song").alias("k_song"),
+                         F.coalesce(F.col("length").cast("string"), F.lit(_ABSENT)).alias("k_length"),
+                         F.coalesce(F.col("artist"), F.lit(_ABSENT)).alias("k_artist"), "song_id")
+                 .distinct())
+
+    # One join of the plays, salted on hot titles, back to their key's matches.
+    keyed_plays = plays.select(
+        "ts", "user_id", "session_id", "item_in_session", "song",
+        F.coalesce(F.col("length").cast("string"), F.lit(_ABSENT)).alias("p_length"),
+        F.coalesce(F.col("artist"), F.lit(_ABSENT)).alias("p_artist"))
+    matched = salted_join(keyed_plays, key_songs, ["song", "p_length", "p_artist"],
+                          ["k_song", "k_length", "k_artist"], how="left")
     return matched.select("ts", "user_id", "session_id", "item_in_session", "song_id").distinct()
 
 
