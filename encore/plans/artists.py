@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.timeparts import MS_PER_DAY
 from encore.operators.ordered import lag_within
+from encore.operators.skew import salted_join
 from encore.plans.star import build_songplays_unkeyed
 from encore.session import work_root
 
@@ -65,9 +66,12 @@ def candidate_pairs(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
 
 def exact_jaccard(pairs: DataFrame, listens: DataFrame, sizes: DataFrame) -> DataFrame:
     """|A and B| / |A or B| for the given pairs only, from their listener sets."""
-    a = listens.select(F.col("artist_id").alias("artist_a"), "user_id")
+    a = listens.select(F.col("artist_id").alias("listened"), "user_id")
     b = listens.select(F.col("artist_id").alias("artist_b"), "user_id")
-    shared = (pairs.join(a, "artist_a").join(b, ["artist_b", "user_id"])
+    # A popular artist has many listeners: its listener rows are salted and its
+    # (few) candidate pairs copied, so one artist does not make one task.
+    expanded = salted_join(a, pairs, ["listened"], ["artist_a"], how="inner")
+    shared = (expanded.join(b, ["artist_b", "user_id"])
               .groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("both")))
     size_a = sizes.select(F.col("artist_id").alias("artist_a"), F.col("listeners").alias("na"))
     size_b = sizes.select(F.col("artist_id").alias("artist_b"), F.col("listeners").alias("nb"))
