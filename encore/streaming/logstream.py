@@ -14,10 +14,12 @@ Sinks are exactly-once:
 * plain append streams use the Parquet file sink, whose commit log already
   makes replays idempotent.
 
-Late lines: the aggregating jobs keep their state keyed by event time with a
+Late lines: the windowed counts keep their state keyed by event time with a
 watermark (``late_tolerance``, 7 days by default, well above the 1-3 days a
-line can arrive late), so a late line still updates its window, day or
-session and state older than the tolerance is dropped.
+line can arrive late), so a late line still updates its window or day and
+state older than the tolerance is dropped. Sessions need no state in the
+stream: activity points are appended and the session view is rebuilt from
+them, so lateness has no limit there.
 
 Each ``*_result`` function reads a sink back as the job's current answer.
 """
@@ -215,14 +217,16 @@ def daily_active_users_result(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def user_points_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       late_tolerance: str = DEFAULT_LATE_TOLERANCE,
                        files_per_batch: int | None = None,
                        until_drained: bool = True) -> StreamingQuery:
-    """Distinct (user, ts) activity points, each emitted once, late points included."""
-    lines = _with_event_time(loaded_stream(line_stream(spark, source, files_per_batch)),
-                             late_tolerance).where(F.col("userId").isNotNull())
-    points = (lines.select("userId", "ts", "event_time")
-              .dropDuplicates(["userId", "ts", "event_time"]).select("userId", "ts"))
+    """Every (user, ts) activity point as it arrives, however late.
+
+    The stream keeps no state: points are appended through the file sink and
+    the session view removes repeated points, so a line of any lateness
+    joins, extends or merges the sessions it belongs to.
+    """
+    lines = loaded_stream(line_stream(spark, source, files_per_batch))
+    points = lines.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select("userId", "ts")
     writer = points.writeStream.format("parquet").option("path", sink).outputMode("append")
     return _run(writer, checkpoint, until_drained)
 
