@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -257,41 +257,54 @@ UNION ALL SELECT 'time', count(*), true FROM ({star_sql.TIME_SQL})
 """
 
 
-def _file_sorted_flags(stored: DataFrame, key: str) -> DataFrame:
-    """(file, sorted) for every file of a stored table, in one pass with no shuffle.
+def _split_summaries(stored: DataFrame, key: str) -> DataFrame:
+    """Per file split: (file, block start, first key, last key, in order), one pass, no shuffle.
 
-    Each task reads whole files in stored order (the caller raises the split
-    size so no file is split), remembers the previous key per file and flags
-    any descent. NULL sort keys count as the smallest values.
+    Each task reads its splits in stored order and flags any descent inside a
+    split. NULL sort keys count as the smallest values. The function refers
+    only to pandas and builtins, so Python workers need not import this package.
     """
     import pandas as pd
 
-    def check(batches):
-        last: dict[str, object] = {}
-        bad: set[str] = set()
+    def summarize(batches):
+        seen: dict = {}
         for pdf in batches:
-            for name, value in zip(pdf["_file"], pdf["_k"]):
-                prev = last.get(name, None)
-                if name in last and prev is not None and (value is None or value < prev):
-                    bad.add(name)
-                last[name] = value
-        if last:
-            yield pd.DataFrame({"file": list(last), "sorted": [n not in bad for n in last]})
-
-    keyed = stored.select(F.input_file_name().alias("_file"), F.col(key).alias("_k"))
-    return keyed.mapInPandas(check, "file string, sorted boolean")
+            for name, start, value in zip(pdf["_file"], pdf["_start"], pdf["_k"]):
+                split = (name, int(start))
+                if split not in seen:
+                    seen[split] = [value, value, True]
+                    continue
+                entry = seen[split]
+                prev = entry[1]
+                if prev is not None and (value is None or value < prev):
+                    entry[2] = False
+                entry[1] = value
+        if seen:
+            yield pd.DataFrame({
+                "file": [f for f, _ in seen], "start": [b for _, b in seen],
+                "first": [v[0] for v in seen.values()], "last": [v[1] for v in seen.values()],
+                "ordered": [v[2] for v in seen.values()]})
+
+    key_type = stored.schema[key].dataType.simpleString()
+    keyed = stored.select(F.input_file_name().alias("_file"),
+                          F.input_file_block_start().alias("_start"), F.col(key).alias("_k"))
+    return keyed.mapInPandas(
+        summarize, f"file string, start long, first {key_type}, last {key_type}, ordered boolean")
 
 
 def stored_sorted(spark: SparkSession, table: str, key: str) -> bool:
-    """True when every file of ``table`` holds its rows in ``key`` order."""
-    conf = "spark.sql.files.maxPartitionBytes"
-    previous = spark.conf.get(conf)
-    spark.conf.set(conf, str(1 << 40))
-    try:
-        flags = _file_sorted_flags(spark.table(table), key)
-        row = flags.agg(F.min(F.col("sorted").cast("int"))).first()
-    finally:
-        spark.conf.set(conf, previous)
+    """True when every file of ``table`` holds its rows in ``key`` order.
+
+    Splits are checked inside their task; the seams between consecutive
+    splits of one file are checked on the small per-split table (one row per
+    split), so files of any size and any split setting are handled.
+    """
+    splits = _split_summaries(spark.table(table), key)
+    w = Window.partitionBy("file").orderBy("start")
+    prev_last = F.lag("last").over(w)
+    # No previous split, or one ending in NULL (the smallest value), never breaks the order.
+    seam_ok = prev_last.isNull() | (F.col("first").isNotNull() & (F.col("first") >= prev_last))
+    row = splits.select((F.col("ordered") & seam_ok).cast("int").alias("ok")).agg(F.min("ok")).first()
     return row[0] is None or bool(row[0])
 
 
