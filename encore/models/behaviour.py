@@ -29,7 +29,7 @@ from encore.functions.text import CANCEL_PAGE, PLAY_PAGE, has_user, user_id_int
 from encore.functions.timeparts import MS_PER_DAY, from_epoch_ms
 from encore.operators.ranking import top_k_with_ties
 from encore.operators.skew import salted_join
-from encore.plans.reports import co_played_songs
+from encore.plans.reports import co_played_from_fact
 from encore.plans.star import build_songplays_unkeyed
 from encore.session import work_root
 from encore.sources.tables import listen_events
@@ -208,6 +208,9 @@ def recommend_songs(fact: DataFrame, neighbours: DataFrame, k: int = 10) -> Data
 
 
 def song_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    fact = build_songplays_unkeyed(spark, data_dir)
-    neighbours = co_played_songs(spark, data_dir, k=20).select("song_id", "other_song_id", "together")
+    # The fact feeds both the co-play neighbours and the users' plays: build it once.
+    work_root(spark)
+    fact = build_songplays_unkeyed(spark, data_dir).select(
+        "session_id", "user_id", "song_id").checkpoint()
+    neighbours = co_played_from_fact(fact, k=20).select("song_id", "other_song_id", "together")
     return recommend_songs(fact, neighbours, k)

@@ -24,7 +24,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.session import work_root
 
 DEFAULT_SALTS = 32
 SAMPLE_FRACTION = 0.01
@@ -35,21 +34,25 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = MIN_SHARE,
              fraction: float = SAMPLE_FRACTION, seed: int = 17) -> DataFrame:
     """Keys holding at least ``min_share`` of a sample's rows: at most 1 / min_share rows.
 
-    The sample of the key columns is checkpointed (one pass over ``df``), so
-    its size and its key counts are read from the small sample, and only the
-    bounded hot list itself comes back to the driver.
+    One action over a sample of the key columns: the key counts are shuffled
+    once and read twice (the exchange is reused), once for the top
+    1 / min_share keys and once for the sample's total, and only that bounded
+    list and one number come back to the driver.
     """
     spark = df.sparkSession
-    work_root(spark)
-    sample = (df.select(*keys).sample(fraction=fraction, seed=seed)
-              .where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-              .checkpoint())
-    total = sample.count()
     limit = max(1, int(1 / min_share))
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    sample = df.select(*keys).sample(fraction=fraction, seed=seed).where(present)
     counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    rows = (counts.where(F.col("_n") >= F.lit(max(2.0, total * min_share)))
-            .orderBy(F.col("_n").desc()).limit(limit).select(*keys).collect())
-    return spark.createDataFrame(rows, sample.schema)
+    top = counts.orderBy(F.col("_n").desc()).limit(limit).withColumn("_total", F.lit(False))
+    total = counts.agg(F.sum("_n").alias("_n")).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in sample.schema.fields],
+        "_n", F.lit(True).alias("_total"))
+    rows = top.unionByName(total).collect()
+    sampled = sum(r["_n"] or 0 for r in rows if r["_total"])
+    threshold = max(2.0, sampled * min_share)
+    hot = [tuple(r[k] for k in keys) for r in rows if not r["_total"] and r["_n"] >= threshold]
+    return spark.createDataFrame(hot, sample.schema)
 
 
 def _tag(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

@@ -576,7 +576,12 @@ def co_played_songs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     Pairs are formed once per session with song_a < song_b, counted, then
     mirrored; AQE's skew handling splits the self-join of very long sessions.
     """
-    f = _fact(spark, data_dir).where(F.col("song_id").isNotNull())
+    return co_played_from_fact(_fact(spark, data_dir), k)
+
+
+def co_played_from_fact(fact: DataFrame, k: int = 10) -> DataFrame:
+    """co_played_songs over a given fact table."""
+    f = fact.where(F.col("song_id").isNotNull())
     s = f.select("session_id", "user_id", "song_id").distinct()
     a, b = s.alias("a"), s.alias("b")
     pairs = (a.join(b, (F.col("a.session_id") == F.col("b.session_id"))
