@@ -170,27 +170,6 @@ def etl_star(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- whole run
 
 
-def _table_location(spark: SparkSession, qualified_name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name}").where(
-        F.col("col_name") == "Location").select("data_type").collect()
-    return rows[0][0]
-
-
-def _publish(spark: SparkSession, candidate: str, live: str, buckets: int) -> None:
-    """Point each live table at the candidate's files (metadata only, no data copied)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {live}")
-    for spec in TABLE_ORDER:
-        location = _table_location(spark, warehouse.qualified(candidate, spec.name))
-        target = warehouse.qualified(live, spec.name)
-        layout = ""
-        if spec.bucket_by:
-            sort = f" SORTED BY (`{spec.sort_by}`)" if spec.sort_by else ""
-            layout = f" CLUSTERED BY (`{spec.bucket_by}`){sort} INTO {buckets} BUCKETS"
-        spark.sql(f"DROP TABLE IF EXISTS {target}")
-        spark.sql(f"CREATE TABLE {target} ({spec.ddl()}) USING parquet{layout} "
-                  f"LOCATION '{location}'")
-
-
 def run(spark: SparkSession, files: DataFrame, lines: DataFrame, namespace: str,
         mode: str = "replace", ts_precision: str = "exact", on_bad_input: str = "fail",
         buckets: int = warehouse.DEFAULT_BUCKETS) -> list[tuple[str, int, str]]:
@@ -209,7 +188,7 @@ def run(spark: SparkSession, files: DataFrame, lines: DataFrame, namespace: str,
         catalog = warehouse.read(spark, target, STAGING_SONGS.name)
         steps += load_star(spark, events, catalog, target, ts_precision, buckets)
     if mode == "replace" and all(status == "ok" for _, _, status in steps):
-        _publish(spark, target, namespace, buckets)
+        warehouse.publish(spark, target, namespace, TABLE_ORDER, buckets)
     return steps
 
 

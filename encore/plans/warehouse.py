@@ -41,14 +41,57 @@ def create_table(spark: SparkSession, namespace: str, spec: TableSpec,
     )
 
 
-def reset(spark: SparkSession, namespace: str, location: str | None = None,
-          tables: Sequence[TableSpec] = ALL_TABLES, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Drop the namespace with its tables, recreate it and create every table empty."""
-    spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}{where}")
+def table_location(spark: SparkSession, table: str) -> str:
+    return _describe(spark, table, "Location")
+
+
+def _describe(spark: SparkSession, table: str, field: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(
+        F.col("col_name") == field).select("data_type").collect()
+    return rows[0][0] if rows else ""
+
+
+def publish(spark: SparkSession, source: str, live: str, tables: Sequence[TableSpec],
+            buckets: int = DEFAULT_BUCKETS) -> None:
+    """Point each live table at the files of the same table in ``source`` (metadata only).
+
+    Nothing is deleted: a live table this library created (external) loses
+    only its catalog entry, and any other live table is renamed aside with
+    a ``_replaced_<id>`` suffix, its files untouched.
+    """
+    import uuid
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {live}")
+    for spec in tables:
+        location = table_location(spark, qualified(source, spec.name))
+        target = qualified(live, spec.name)
+        if spark.catalog.tableExists(f"{live}.{spec.name}"):
+            if _describe(spark, target, "Type").upper() == "EXTERNAL":
+                spark.sql(f"DROP TABLE {target}")
+            else:
+                aside = f"{spec.name}_replaced_{uuid.uuid4().hex[:8]}"
+                spark.sql(f"ALTER TABLE {target} RENAME TO {live}.`{aside}`")
+        layout = ""
+        if spec.bucket_by:
+            sort = f" SORTED BY (`{spec.sort_by}`)" if spec.sort_by else ""
+            layout = f" CLUSTERED BY (`{spec.bucket_by}`){sort} INTO {buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE {target} ({spec.ddl()}) USING parquet{layout} "
+                  f"LOCATION '{location}'")
+
+
+def reset(spark: SparkSession, namespace: str, tables: Sequence[TableSpec] = ALL_TABLES,
+          buckets: int = DEFAULT_BUCKETS) -> None:
+    """Make every table of ``namespace`` empty, with its declared columns and layout.
+
+    The empty tables are created in a fresh namespace and published into
+    ``namespace``, so no existing data is deleted (see :func:`publish`).
+    """
+    from encore.session import fresh_namespace
+
+    fresh = fresh_namespace(spark, "reset")
     for spec in tables:
-        create_table(spark, namespace, spec, buckets)
+        create_table(spark, fresh, spec, buckets)
+    publish(spark, fresh, namespace, tables, buckets)
 
 
 def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:

@@ -76,3 +76,20 @@ def test_stored_files_are_sorted(spark, clean_inputs):
     unsorted = fresh_namespace(spark, "unsorted")
     spark.createDataFrame([(3,), (1,), (2,)], "k int").coalesce(1).write.saveAsTable(f"{unsorted}.t")
     assert not pipeline.stored_sorted(spark, f"{unsorted}.t", "k")
+
+
+def test_publish_and_reset_delete_nothing(spark, clean_inputs):
+    files, lines = clean_inputs
+    live = fresh_namespace(spark, "keep")
+    # A managed table someone else made under one of the warehouse's names.
+    spark.createDataFrame([(1, "x", "y", "F", "free")], "user_id int, first_name string, "
+                          "last_name string, gender string, level string").write.saveAsTable(
+        f"{live}.users")
+    assert all(s == "ok" for _, _, s in pipeline.run(spark, files, lines, live))
+    names = [t.name for t in spark.catalog.listTables(live)]
+    aside = [n for n in names if n.startswith("users_replaced_")]
+    assert len(aside) == 1 and spark.table(f"{live}.{aside[0]}").count() == 1
+    loaded = pipeline.table_counts(spark, live)
+    warehouse.reset(spark, live)
+    assert all(n == 0 for n in pipeline.table_counts(spark, live).values())
+    assert loaded["songplays"] > 0
