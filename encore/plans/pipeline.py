@@ -78,7 +78,7 @@ def _counted_append(df: DataFrame, namespace: str, spec: TableSpec,
     """
     warehouse.create_table(df.sparkSession, namespace, spec, buckets)
     before = warehouse.read(df.sparkSession, namespace, spec.name).count()
-    warehouse.append(df, namespace, spec, buckets=buckets)
+    jsonload.strict_write(lambda: warehouse.append(df, namespace, spec, buckets=buckets))
     return warehouse.read(df.sparkSession, namespace, spec.name).count() - before
 
 
@@ -98,20 +98,22 @@ def load_staging(spark: SparkSession, files: DataFrame, lines: DataFrame, namesp
     def songs() -> int:
         parsed = staging.staged_files(files)
         if on_bad_input == "fail":
-            jsonload.require_all_loadable(parsed, "staging_songs")
+            rows = jsonload.all_or_nothing(parsed, STAGING_SONGS, "staging_songs")
         else:
             _quarantine(parsed.where(F.col("reason").isNotNull()).select("file", "reason"),
                         namespace, "quarantine_songs")
-        return _counted_append(jsonload.loadable(parsed, STAGING_SONGS), namespace, STAGING_SONGS)
+            rows = jsonload.loadable(parsed, STAGING_SONGS)
+        return _counted_append(rows, namespace, STAGING_SONGS)
 
     def events() -> int:
         parsed = staging.staged_lines(lines)
         if on_bad_input == "fail":
-            jsonload.require_all_loadable(parsed, "staging_events")
+            rows = jsonload.all_or_nothing(parsed, STAGING_EVENTS, "staging_events")
         else:
             _quarantine(parsed.where(F.col("reason").isNotNull())
                         .select("file", "line_no", "reason"), namespace, "quarantine_events")
-        return _counted_append(jsonload.loadable(parsed, STAGING_EVENTS), namespace, STAGING_EVENTS)
+            rows = jsonload.loadable(parsed, STAGING_EVENTS)
+        return _counted_append(rows, namespace, STAGING_EVENTS)
 
     return _run_steps([("staging_songs", songs), ("staging_events", events)])
 

@@ -56,25 +56,28 @@ def load_events_strict(spark: SparkSession, lines: DataFrame, namespace: str,
     any non-blank line cannot be loaded.
     """
     parsed = staged_lines(lines)
-    jsonload.require_all_loadable(parsed, "staging_events")
-    rows = parsed.select(*(["file"] if keep_file else []), *STAGING_EVENTS.names)
+    rows = jsonload.all_or_nothing(parsed, STAGING_EVENTS, "staging_events",
+                                   keep=["file"] if keep_file else [])
     return _append_new(spark, rows, namespace, "staging_events",
                        ("file string, " if keep_file else "") + STAGING_EVENTS.ddl())
 
 
 def load_songs_strict(spark: SparkSession, files: DataFrame, namespace: str) -> DataFrame:
     """Validate every song file, then append all of them to ``namespace.staging_songs``."""
-    parsed = staged_files(files)
-    jsonload.require_all_loadable(parsed, "staging_songs")
-    return _append_new(spark, parsed.select(*STAGING_SONGS.names), namespace,
-                       "staging_songs", STAGING_SONGS.ddl())
+    rows = jsonload.all_or_nothing(staged_files(files), STAGING_SONGS, "staging_songs")
+    return _append_new(spark, rows, namespace, "staging_songs", STAGING_SONGS.ddl())
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, namespace: str, table: str,
                 ddl: str) -> DataFrame:
+    """Append to ``namespace.table`` (created on first use) in one committed job.
+
+    A guarded row that fails the job leaves the table as it was and raises
+    :class:`~encore.sources.jsonload.LoadError`.
+    """
     name = f"{namespace}.`{table}`"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet")
-    rows.write.insertInto(name)
+    jsonload.strict_write(lambda: rows.write.insertInto(name))
     return spark.table(name)
 
 
@@ -224,13 +227,13 @@ def _parsed_work_table(spark: SparkSession, lines: DataFrame, namespace: str,
     """
     work = f"{namespace}.resume_parsed"
     if not spark.catalog.tableExists(work):
-        parsed = staged_lines(lines)
-        jsonload.require_all_loadable(parsed, "staging_events")
-        files = parsed.select(F.countDistinct("file")).first()[0]
+        files = lines.select(F.countDistinct("file")).first()[0]
         groups = max(1, -(-files // files_per_commit))
-        (parsed.select("file", *STAGING_EVENTS.names)
-         .withColumn("_group", F.pmod(F.xxhash64("file"), F.lit(groups)).cast("int"))
-         .write.partitionBy("_group").saveAsTable(work))
+        checked = jsonload.all_or_nothing(staged_lines(lines), STAGING_EVENTS, "staging_events",
+                                          keep=["file"])
+        jsonload.strict_write(lambda: (
+            checked.withColumn("_group", F.pmod(F.xxhash64("file"), F.lit(groups)).cast("int"))
+            .write.partitionBy("_group").saveAsTable(work)))
     return spark.table(work)
 
 
@@ -238,9 +241,9 @@ def resume_load(spark: SparkSession, lines: DataFrame, namespace: str,
                 files_per_commit: int = 64, stop_after: int | None = None) -> DataFrame:
     """Load log lines file by file so a stopped run can restart where it left off.
 
-    1. Every line is checked first; a bad line fails the job with nothing
-       loaded. The checked lines are written once to a work table split into
-       commit groups of about ``files_per_commit`` files.
+    1. Every line is parsed and checked in one job that writes the work
+       table, split into commit groups of about ``files_per_commit`` files;
+       a bad line fails that job, so nothing is loaded.
     2. Each group with files missing from the ``loaded_files`` ledger is one
        job that reads only its own partition and overwrites exactly its own
        ``file=`` partitions of the staging table (dynamic partition

@@ -153,3 +153,34 @@ def require_all_loadable(parsed: DataFrame, what: str) -> None:
     summary = bad.agg(F.count(F.lit(1)).alias("n"), F.min("reason").alias("example")).first()
     if summary["n"]:
         raise LoadError(f"{what}: {summary['n']} rows cannot be loaded, e.g. {summary['example']}")
+
+
+LOAD_MARK = "unloadable row:"
+
+
+def all_or_nothing(parsed: DataFrame, spec: TableSpec, what: str,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """The loadable columns of ``parsed``, failing the writing job at the first bad row.
+
+    The check travels inside the written values, so a strict load parses its
+    input once: the job that writes also validates, and when it meets a row
+    with a reason it fails, its commit is abandoned and nothing is written.
+    Wrap the write in :func:`strict_write` to get a :class:`LoadError`.
+    """
+    first = spec.names[0]
+    bad = F.col("reason").isNotNull()
+    guard = F.when(bad, F.raise_error(F.concat(F.lit(f"{LOAD_MARK} {what}: "), F.col("reason"))))
+    return parsed.select(*keep, guard.otherwise(F.col(first)).alias(first), *spec.names[1:])
+
+
+def strict_write(write) -> None:
+    """Run ``write()``; a failure caused by an unloadable row becomes a :class:`LoadError`."""
+    try:
+        write()
+    except Exception as error:
+        text = str(error)
+        at = text.find(LOAD_MARK)
+        if at < 0:
+            raise
+        detail = text[at + len(LOAD_MARK):].split("\n")[0].split(" SQLSTATE")[0].strip()
+        raise LoadError(f"rows cannot be loaded, e.g. {detail}") from None

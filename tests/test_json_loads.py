@@ -59,7 +59,8 @@ def test_strict_load_writes_nothing_on_a_bad_line(spark):
     bodies = [line(), line(method="DELETE")]
     with pytest.raises(LoadError):
         staging.load_events_strict(spark, lines_frame(spark, bodies), namespace)
-    assert not spark.catalog.tableExists(f"{namespace}.staging_events")
+    table = f"{namespace}.staging_events"
+    assert not spark.catalog.tableExists(table) or spark.table(table).count() == 0
     loaded = staging.load_events_strict(spark, lines_frame(spark, [line(), line(), "  "]), namespace)
     assert loaded.count() == 2
 
