@@ -147,14 +147,6 @@ def loadable(parsed: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> Da
     return parsed.where(F.col("reason").isNull()).select(*keep, *spec.names)
 
 
-def require_all_loadable(parsed: DataFrame, what: str) -> None:
-    """Fail the load, before anything is written, when any row has a reason."""
-    bad = parsed.where(F.col("reason").isNotNull())
-    summary = bad.agg(F.count(F.lit(1)).alias("n"), F.min("reason").alias("example")).first()
-    if summary["n"]:
-        raise LoadError(f"{what}: {summary['n']} rows cannot be loaded, e.g. {summary['example']}")
-
-
 LOAD_MARK = "unloadable row:"
 
 
