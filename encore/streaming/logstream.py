@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore.functions.keys import with_surrogate_key
 from encore.functions.text import PLAY_PAGE
-from encore.functions.timeparts import from_epoch_ms
+from encore.functions.timeparts import utc_date
 from encore.operators import star
 from encore.plans import staging
 from encore.plans.users import gap_sessions, session_table
@@ -66,8 +66,9 @@ def loaded_stream(lines: DataFrame) -> DataFrame:
 
 
 def _with_event_time(df: DataFrame, late_tolerance: str) -> DataFrame:
+    # The instant itself (not a wall clock), so windows align to UTC whatever the session zone.
     return (df.where(F.col("ts").isNotNull())
-            .withColumn("event_time", from_epoch_ms("ts").cast("timestamp"))
+            .withColumn("event_time", F.timestamp_millis("ts"))
             .withWatermark("event_time", late_tolerance))
 
 
@@ -197,7 +198,7 @@ def daily_active_users_stream(spark: SparkSession, source: str, sink: str, check
     per_user = (lines.groupBy(F.window("event_time", "1 day").alias("w"), "userId")
                 .agg(F.count(F.when(F.col("page") == PLAY_PAGE, 1)).alias("plays"),
                      F.max(F.when(F.col("level") == "paid", 1).otherwise(0)).alias("paid"))
-                .select(F.to_date(F.col("w.start")).alias("day"), "userId", "plays", "paid"))
+                .select(utc_date(F.unix_millis(F.col("w.start"))).alias("day"), "userId", "plays", "paid"))
     writer = (per_user.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id)))
     return _run(writer, checkpoint, until_drained)

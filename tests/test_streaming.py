@@ -114,3 +114,18 @@ def test_fact_stream_keys_continue_across_batches_and_restarts(spark):
     keys = sorted(r["songplay_id"] for r in logstream.songplays_result(spark, fact_path).collect())
     # 4 + 3 + 2 titled plays after the stored key 41 (the Home line is not a play).
     assert keys == [41] + list(range(42, 51))
+
+
+def test_day_and_minute_streams_ignore_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        _, days = _run_in_stages(spark, logstream.daily_active_users_stream,
+                                 logstream.daily_active_users_result)
+        _, minutes = _run_in_stages(spark, logstream.plays_per_minute_stream,
+                                    logstream.plays_per_minute_result)
+        day_rows = {str(r["day"]): (r["users"], r["paid_users"], r["plays"]) for r in days.collect()}
+        minute_starts = {r["window_start"] for r in minutes.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert day_rows == {"2024-03-18": (2, 1, 9), "2024-03-19": (1, 0, 0)}
+    assert BASE_TS in minute_starts and BASE_TS + 40 * MIN in minute_starts
