@@ -214,6 +214,39 @@ def daily_active_users_result(spark: SparkSession, sink: str) -> DataFrame:
     return per_day.where(F.col("users") > 0)
 
 
+# ---------------------------------------------------------------- late lines
+
+LATE_DDL = "file_day date, event_day date, days_late int, lines bigint"
+
+
+def late_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                      files_per_batch: int | None = None,
+                      until_drained: bool = True) -> StreamingQuery:
+    """Running count of late lines per (file day, event day).
+
+    The state is one counter per pair of calendar days, so it stays small
+    without a watermark and a line of any lateness is counted. Each
+    micro-batch stores the counters it changed; counts only grow, so the
+    newest value of a pair is its largest.
+    """
+    loaded = loaded_stream(line_stream(spark, source, files_per_batch))
+    dated = (loaded.where(F.col("ts").isNotNull())
+             .select(staging.file_day("file").alias("file_day"), utc_date("ts").alias("event_day"))
+             .where(F.col("file_day").isNotNull() & (F.col("file_day") > F.col("event_day"))))
+    counts = (dated.groupBy("file_day", "event_day").agg(F.count(F.lit(1)).alias("lines"))
+              .select("file_day", "event_day",
+                      F.datediff("file_day", "event_day").cast("int").alias("days_late"),
+                      F.col("lines").cast("bigint")))
+    writer = (counts.writeStream.outputMode("update")
+              .foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id)))
+    return _run(writer, checkpoint, until_drained)
+
+
+def late_lines_result(spark: SparkSession, sink: str) -> DataFrame:
+    return (_read_batches(spark, sink, LATE_DDL).groupBy("file_day", "event_day", "days_late")
+            .agg(F.max("lines").alias("lines")))
+
+
 # ---------------------------------------------------------------- sessions
 
 
@@ -350,6 +383,13 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_sessions_result(spark, sink)
 
 
+def stream_late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw lines into running counts of lines that landed after their event day."""
+    sink, checkpoint = _dirs(spark, "stream_late")
+    late_lines_stream(spark, _lines_source(data_dir), sink, checkpoint)
+    return late_lines_result(spark, sink)
+
+
 def stream_songplays_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw lines into song-play facts appended after the stored fact history."""
     base = fresh_dir(spark, "stream_facts")

@@ -129,3 +129,11 @@ def test_day_and_minute_streams_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert day_rows == {"2024-03-18": (2, 1, 9), "2024-03-19": (1, 0, 0)}
     assert BASE_TS in minute_starts and BASE_TS + 40 * MIN in minute_starts
+
+
+def test_late_line_stream_matches_batch_report(spark):
+    folder, got = _run_in_stages(spark, logstream.late_lines_stream, logstream.late_lines_result)
+    want = staging.late_lines(staging.loaded_lines(_all_lines(spark, folder)))
+    assert multiset(got.select("file_day", "event_day", "days_late", "lines").collect()) == \
+        multiset(want.select("file_day", "event_day", "days_late", "lines").collect())
+    assert got.count() > 0
