@@ -126,3 +126,39 @@ def test_resume_after_stops_equals_one_run(spark):
     assert done.count() == 36 and again.count() == 36
     assert sorted((r["file"], r["itemInSession"]) for r in again.collect()) == sorted(
         (f"log_data/f{f:02d}.json", i) for f in range(12) for i in range(3))
+
+
+def test_paths_file_rules(spark):
+    from encore.sources.jsonload import parse_json_rows
+    from encore.tables import TableSpec
+
+    spec = TableSpec(name="t", columns=(("x", "int"), ("y", "string")))
+    df = spark.createDataFrame([('{"a": {"b": [1, 2]}, "c": "z"}',)], "body string")
+    row = parse_json_rows(df, spec, ["$['a']['b'][1]", "$['c']"]).first()
+    assert (row["x"], row["y"], row["reason"]) == (2, "z", None)
+    with pytest.raises(LoadError):
+        parse_json_rows(df, spec, ["$['a']"])
+
+
+def test_more_strict_rejections(spark):
+    bodies = [json.dumps({**event(), "length": 10000.0}),
+              json.dumps({**event(), "gender": "é"}),      # 2 bytes in a 1-byte column
+              json.dumps({**event(), "length": 9999.99999})]
+    out = _by_line(staging.staged_lines(lines_frame(spark, bodies)))
+    assert out[1]["reason"] is not None and out[2]["reason"] is not None
+    assert out[3]["reason"] is None and out[3]["length"] == decimal.Decimal("9999.99999")
+
+
+def test_songs_write_refuses_null_year_or_artist(spark):
+    from encore.operators.quality import ConstraintViolation
+    from encore.plans import warehouse
+    from encore.tables import SONGS
+
+    namespace = fresh_namespace(spark, "songs_nn")
+    warehouse.create_table(spark, namespace, SONGS)
+    rows = spark.createDataFrame(
+        [("SO1", "T", None, 2000, decimal.Decimal("1.5")), ("SO2", "U", "AR1", None, decimal.Decimal("2"))],
+        "song_id string, title string, artist_id string, year int, duration decimal(9,5)")
+    with pytest.raises(ConstraintViolation):
+        warehouse.append(rows, namespace, SONGS)
+    assert warehouse.read(spark, namespace, "songs").count() == 0
