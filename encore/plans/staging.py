@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.timeparts import utc_date
-from encore.session import fresh_namespace
+from encore.session import fresh_namespace, session_conf
 from encore.sources import jsonload
 from encore.sources.tables import log_lines, song_files
 from encore.tables import STAGING_EVENTS, STAGING_SONGS
@@ -262,13 +262,13 @@ def resume_load(spark: SparkSession, lines: DataFrame, namespace: str,
     pending = [r["_group"] for r in work.select("file", "_group").distinct()
                .join(ledger, "file", "left_anti").select("_group").distinct()
                .orderBy("_group").collect()]
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for done, group in enumerate(pending):
         if stop_after is not None and done >= stop_after:
             break
         chosen = work.where(F.col("_group") == group).join(ledger, "file", "left_anti")
-        (chosen.select(*STAGING_EVENTS.names, "file").write
-         .insertInto(f"{namespace}.staging_events_by_file", overwrite=True))
+        with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            (chosen.select(*STAGING_EVENTS.names, "file").write
+             .insertInto(f"{namespace}.staging_events_by_file", overwrite=True))
         counts = chosen.groupBy("file").agg(F.count(F.lit(1)).alias("line_count"))
         counts.write.insertInto(f"{namespace}.loaded_files")
     return spark.table(f"{namespace}.staging_events_by_file").select("file", *STAGING_EVENTS.names)

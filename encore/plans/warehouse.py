@@ -244,11 +244,8 @@ def merge_keyed(spark: SparkSession, table: str, batch: DataFrame, merge, key: s
     stored = spark.table(table)
     current = stored.join(touched, KEY_BUCKET, "left_semi").drop(KEY_BUCKET)
     merged = merge(current, batch).withColumn(KEY_BUCKET, key_bucket(key, buckets)).checkpoint()
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(conf)
-    spark.conf.set(conf, "dynamic")
-    try:
+    from encore.session import session_conf
+
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         merged.select(*stored.columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(conf, previous)
     spark.catalog.refreshTable(table)
