@@ -68,15 +68,19 @@ def _tag(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
 def salted_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
                 right_keys: Sequence[str], how: str = "left", salts: int = DEFAULT_SALTS,
                 min_share: float = MIN_SHARE, fraction: float = SAMPLE_FRACTION,
-                extra: Column | None = None) -> DataFrame:
+                extra: Column | None = None, sample_from: DataFrame | None = None) -> DataFrame:
     """``left`` joined to ``right`` on left_keys == right_keys (and ``extra``), hot keys salted.
 
     The output has left's and right's columns, like a plain join. ``how`` may
-    be 'inner' or 'left'.
+    be 'inner' or 'left'. ``sample_from`` (columns named like ``left_keys``)
+    is where hot keys are looked for when ``left`` is costly to compute, for
+    example the raw rows a deduplicated ``left`` came from; by default
+    ``left`` itself is sampled.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = hot_keys(left, left_keys, min_share, fraction)
+    source = left if sample_from is None else sample_from
+    hot = hot_keys(source, left_keys, min_share, fraction)
     # The hot list is at most 1 / min_share rows, so broadcasting it is bounded by construction.
     lt = _tag(left, left_keys, hot).withColumn(
         "_salt_l", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),

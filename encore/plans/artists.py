@@ -85,7 +85,10 @@ def similar_artists(fact: DataFrame, min_listeners: int = MIN_LISTENERS,
                     min_jaccard: float = MIN_JACCARD, bands: int = BANDS,
                     rows: int = ROWS_PER_BAND) -> DataFrame:
     """Artist pairs with at least ``min_listeners`` listeners each and Jaccard >= ``min_jaccard``."""
-    listens = listener_sets(fact)
+    # Listener pairs feed the signatures and both sides of the exact scoring:
+    # written once to the shared checkpoint folder, so the fact is built once.
+    work_root(fact.sparkSession)
+    listens = listener_sets(fact).checkpoint()
     signatures = minhash_signatures(listens, bands * rows).where(
         F.col("listeners") >= min_listeners)
     pairs = candidate_pairs(signatures, bands, rows)

@@ -76,8 +76,13 @@ def fuzzy_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
         "ts", "user_id", "session_id", "item_in_session", "song",
         F.coalesce(F.col("length").cast("string"), F.lit(_ABSENT)).alias("p_length"),
         F.coalesce(F.col("artist"), F.lit(_ABSENT)).alias("p_artist"))
+    # Hot keys are looked for in the raw titled plays, so the play deduplication
+    # above is not computed an extra time just to sample it.
+    raw_keys = events.where((F.col("page") == PLAY_PAGE) & F.col("song").isNotNull()).select(
+        "song", F.coalesce(F.col("length").cast("string"), F.lit(_ABSENT)).alias("p_length"),
+        F.coalesce(F.col("artist"), F.lit(_ABSENT)).alias("p_artist"))
     matched = salted_join(keyed_plays, key_songs, ["song", "p_length", "p_artist"],
-                          ["k_song", "k_length", "k_artist"], how="left")
+                          ["k_song", "k_length", "k_artist"], how="left", sample_from=raw_keys)
     return matched.select("ts", "user_id", "session_id", "item_in_session", "song_id").distinct()
 
 

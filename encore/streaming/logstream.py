@@ -308,7 +308,8 @@ def songplays_append_stream(spark: SparkSession, source: str, songs: DataFrame,
     Rows with a NULL required column go to the quarantine folder instead.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = loaded_stream(batch)
+        # Parsed once and cached: the hot-key sample and the fact build both read it.
+        staged = loaded_stream(batch).persist()
         facts = star.songplays_unkeyed(staged, songs).persist()
         try:
             complete = F.lit(True)
@@ -326,6 +327,7 @@ def songplays_append_stream(spark: SparkSession, source: str, songs: DataFrame,
             keyed.unpersist()
         finally:
             facts.unpersist()
+            staged.unpersist()
 
     lines = line_stream(spark, source, files_per_batch)
     return _run(lines.writeStream.foreachBatch(handle), checkpoint, until_drained)
