@@ -1,11 +1,11 @@
 """Dense surrogate keys that do not depend on partitioning.
 
 A global ``row_number()`` without PARTITION BY funnels every row through one
-task. Instead the rows are range-partitioned on the full ordering (so even a
-hot timestamp spreads over partitions, since the later columns break ties),
-sorted within each partition and checkpointed to the shared checkpoint folder,
-so both passes below read identical data and a lost executor only recomputes
-its own part. One small aggregate counts rows per partition; a running sum
+task. Instead the input is checkpointed once, then range-partitioned on the
+full ordering (so even a hot timestamp spreads over partitions, since the
+later columns break ties), sorted within each partition and checkpointed to
+the shared checkpoint folder, so both passes below read identical data and a
+lost executor only recomputes its own part. One small aggregate counts rows per partition; a running sum
 over those counts (one row per partition, a bound we choose) gives each
 partition its offset, which is broadcast back. The key is that offset plus the
 row's position inside its partition.
@@ -45,8 +45,12 @@ def with_surrogate_key(
     work_root(spark)
     n = partitions or shuffle_partitions(spark)
     keys = ordering(order_by)
+    # Range partitioning first runs a sampling job over its input; the input is
+    # usually a join (the fact build), so it is written once and both the
+    # sample and the shuffle read the written rows instead of joining twice.
+    source = df.checkpoint()
     placed = (
-        df.repartitionByRange(n, *keys)
+        source.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn(
