@@ -71,3 +71,27 @@ def test_song_files_win_over_catalog(spark):
     got = {r["song_id"]: (r["title"], r["source"]) for r in once}
     # TR0001 sorts after TR0000, so "New B" wins.
     assert got == {"SO1": ("New B", "file"), "SO2": ("Keep", "catalog"), "SO3": ("Fresh", "file")}
+
+
+def test_latest_users_from_the_log_in_batches(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from encore.plans.users import user_snapshots
+    from encore.sources.tables import listen_events
+
+    snaps = user_snapshots(listen_events(spark, tiny))
+    cuts = snaps.select(F.percentile_approx("last_seen", [0.3, 0.7])).first()[0]
+    parts = [snaps.where(F.col("last_seen") < cuts[0]),
+             snaps.where((F.col("last_seen") >= cuts[0]) & (F.col("last_seen") < cuts[1])),
+             snaps.where(F.col("last_seen") >= cuts[1])]
+
+    def merged(batches):
+        table = f"{fresh_namespace(spark, 'latest_log')}.users"
+        warehouse.create_keyed_table(spark, table, LATEST_USERS_COLUMNS)
+        for batch in batches:
+            warehouse.merge_keyed(spark, table, batch, merge_latest, "user_id", buckets=8)
+        return multiset(spark.table(table).drop("_bucket").collect())
+
+    whole = merged([snaps])
+    assert merged([parts[2], parts[0], parts[1]]) == whole
+    assert merged([snaps, parts[1]]) == whole
