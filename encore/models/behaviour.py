@@ -127,6 +127,7 @@ def listener_segments_of(events: DataFrame, k: int = SEGMENTS) -> DataFrame:
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users grouped into behaviour segments (k-means over volume, level, time of day, page mix)."""
     return listener_segments_of(listen_events(spark, data_dir))
 
 
@@ -155,6 +156,7 @@ def churn_scores(events: DataFrame) -> DataFrame:
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability per user from listening and page behaviour, with held-out AUC."""
     return churn_scores(listen_events(spark, data_dir))
 
 
@@ -183,6 +185,7 @@ def upgrade_scores(events: DataFrame) -> DataFrame:
 
 
 def upgrade_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upgrade likelihood of users seen on the free level, learned from past upgrades."""
     return upgrade_scores(listen_events(spark, data_dir))
 
 
@@ -208,6 +211,7 @@ def recommend_songs(fact: DataFrame, neighbours: DataFrame, k: int = 10) -> Data
 
 
 def song_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top unplayed songs per user from the session co-play neighbours of what they played."""
     # The fact feeds both the co-play neighbours and the users' plays: build it once.
     work_root(spark)
     fact = build_songplays_unkeyed(spark, data_dir).select(

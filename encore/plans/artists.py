@@ -97,6 +97,7 @@ def similar_artists(fact: DataFrame, min_listeners: int = MIN_LISTENERS,
 
 
 def artist_listener_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist pairs whose listener sets overlap strongly (Jaccard), found by MinHash banding."""
     return similar_artists(build_songplays_unkeyed(spark, data_dir))
 
 
@@ -173,4 +174,5 @@ def artist_ranks(fact: DataFrame) -> DataFrame:
 
 
 def artist_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of artists over direct artist-to-artist transitions within sessions."""
     return artist_ranks(build_songplays_unkeyed(spark, data_dir))

@@ -87,4 +87,5 @@ def fuzzy_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def fuzzy_song_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titled plays matched to catalog songs despite case, blanks, small length gaps, spelling."""
     return fuzzy_matches(listen_events(spark, data_dir), song_catalog(spark, data_dir))

@@ -80,14 +80,17 @@ def most_played_title(events: DataFrame) -> str | None:
 
 def song_at_session_item(spark: SparkSession, data_dir: str, session_id: int = 338,
                          item: int = 4) -> DataFrame:
+    """What was heard at one position of one session: artist, title and length of that play."""
     return song_at(listen_events(spark, data_dir), session_id, item)
 
 
 def session_playlist(spark: SparkSession, data_dir: str, user_id: int = 10,
                      session_id: int = 182) -> DataFrame:
+    """What one user heard in one session, in session order, with the user's name."""
     return playlist(listen_events(spark, data_dir), user_id, session_id)
 
 
 def song_listeners(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
+    """Who listened to a title (by default the most played one): every user with a play of it."""
     events = listen_events(spark, data_dir)
     return listeners(events, title if title is not None else most_played_title(events))

@@ -206,6 +206,7 @@ def sessions(events: DataFrame) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (session, user): span, events, plays, distinct titles and listening time."""
     return sessions(listen_events(spark, data_dir))
 
 

@@ -46,6 +46,7 @@ def listeners_per_song(events: DataFrame, rsd: float = LISTENER_RSD) -> DataFram
 
 
 def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct listeners of every logged title (HyperLogLog++)."""
     return listeners_per_song(listen_events(spark, data_dir))
 
 
@@ -65,6 +66,7 @@ def estimate_days(sketches: DataFrame) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per UTC day and over the whole log, from mergeable HLL sketches."""
     return estimate_days(daily_user_sketches(listen_events(spark, data_dir)))
 
 
@@ -89,6 +91,7 @@ def session_quantiles(events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of plays per session and session span."""
     return session_quantiles(listen_events(spark, data_dir))
 
 
@@ -142,4 +145,5 @@ def heavy_hitters(titles: DataFrame, share: float = HEAVY_SHARE,
 
 
 def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles with at least 0.5% of all plays and their estimated counts, in bounded memory."""
     return heavy_hitters(_titled(listen_events(spark, data_dir)))

@@ -60,6 +60,7 @@ def level_versions(events: DataFrame) -> DataFrame:
 
 
 def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's level as validity intervals: a slowly changing users dimension."""
     return level_versions(listen_events(spark, data_dir))
 
 
