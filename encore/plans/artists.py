@@ -168,8 +168,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
 
 
 def artist_ranks(fact: DataFrame) -> DataFrame:
-    nodes = fact.where(F.col("artist_id").isNotNull()).select(F.col("artist_id").alias("id")).distinct()
-    ranked = pagerank(nodes, transition_edges(fact))
+    # The fact join is the costly input and both the nodes and the edges read it,
+    # so its four graph columns are written once to the shared checkpoint folder.
+    work_root(fact.sparkSession)
+    plays = fact.select("session_id", "user_id", "start_time", "artist_id").checkpoint()
+    nodes = plays.where(F.col("artist_id").isNotNull()).select(F.col("artist_id").alias("id")).distinct()
+    ranked = pagerank(nodes, transition_edges(plays))
     return ranked.select(F.col("id").alias("artist_id"), "rank")
 
 
