@@ -681,3 +681,35 @@ def artist_listening_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n").cast("bigint").alias("plays"),
         F.count("user_id").cast("bigint").alias("listeners"),
         (F.sum("seconds").cast("double") / 3600).alias("hours"))
+
+
+# A session's last event is its latest ts; equal times fall to the higher item
+# position, then the later page name. NULLs sort lowest, as in a struct maximum.
+EXIT_PAGES_SQL = f"""
+WITH e AS (SELECT page, row_number() OVER (
+                  PARTITION BY sessionid, {_UID}
+                  ORDER BY ts DESC NULLS LAST, iteminsession DESC NULLS LAST, page DESC NULLS LAST) AS rn
+           FROM listen_events)
+SELECT page, count(*) AS sessions, count(*) / sum(count(*)) OVER () AS share
+FROM e WHERE rn = 1 GROUP BY page
+"""
+
+
+def session_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many (session, user) pairs end on each page, and their share of all sessions.
+
+    The page a session ends on shows where listeners leave the app (a Logout,
+    an Error, a Cancel, or simply the last song). Each session's last event is
+    one ``max`` of (ts, item position, page) per (session id, user), an
+    aggregate that combines before its shuffle, so a long shared-account
+    session never gathers in one task and no window is needed.
+    """
+    e = listen_events(spark, data_dir).select(
+        "sessionid", user_id_int("userid").alias("uid"),
+        F.struct("ts", "iteminsession", "page").alias("event"))
+    last = e.groupBy("sessionid", "uid").agg(F.max("event").alias("last"))
+    ends = last.groupBy(F.col("last.page").alias("page")).agg(F.count(F.lit(1)).alias("sessions"))
+    # One row per page name: the app's screens are a small fixed set, so the
+    # total over all of them is taken in one task.
+    total = F.sum("sessions").over(Window.partitionBy())
+    return ends.select("page", "sessions", (F.col("sessions") / total).alias("share"))

@@ -68,6 +68,7 @@ CASES = {
     "upsert_users_latest": (users.upsert_users_latest, users.LATEST_USERS_SQL),
     "write_star_layout": (pipeline.write_star_layout, pipeline.STAR_LAYOUT_SQL),
     "song_skip_rates": (reports.song_skip_rates, reports.SKIP_RATES_SQL),
+    "session_exit_pages": (reports.session_exit_pages, reports.EXIT_PAGES_SQL),
     "artist_listening_monthly": (reports.artist_listening_monthly, reports.ARTIST_MONTHLY_SQL),
     "filter_plays": (calendar.filter_plays, calendar.PLAYS_SQL),
     "filter_titled_plays": (calendar.filter_titled_plays, calendar.TITLED_PLAYS_SQL),
