@@ -713,3 +713,32 @@ def session_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     # total over all of them is taken in one task.
     total = F.sum("sessions").over(Window.partitionBy())
     return ends.select("page", "sessions", (F.col("sessions") / total).alias("share"))
+
+
+# ---------------------------------------------------------------- personal recaps
+
+USER_TOP_ARTISTS_SQL_TEMPLATE = _FACT_SQL + """,
+c AS (SELECT user_id, year(epoch_ms(start_time)) AS year, month(epoch_ms(start_time)) AS month,
+             artist_id, count(*) AS plays
+      FROM f WHERE artist_id IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2, 3, 4),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY user_id, year, month ORDER BY plays DESC) AS INTEGER)
+                AS rank FROM c)
+SELECT user_id, year, month, artist_id, plays, rank FROM r WHERE rank <= {k}
+"""
+USER_TOP_ARTISTS_SQL = USER_TOP_ARTISTS_SQL_TEMPLATE.format(k=3)
+
+
+def user_top_artists_monthly(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Each user's k most-played matched artists per calendar month (UTC), ties kept.
+
+    The material of a personal monthly recap. Plays are counted per (user,
+    month, artist) with a combinable count, so the shared account's rows fold
+    before the shuffle; the ranking then sees only the distinct play counts
+    of one user-month, never its plays.
+    """
+    f = _fact(spark, data_dir).where(F.col("artist_id").isNotNull() & F.col("user_id").isNotNull())
+    t = from_epoch_ms("start_time")
+    counts = f.groupBy("user_id", F.year(t).alias("year"), F.month(t).alias("month"),
+                       "artist_id").agg(F.count(F.lit(1)).alias("plays"))
+    return top_k_with_ties(counts, ["user_id", "year", "month"], "plays", k).select(
+        "user_id", "year", "month", "artist_id", "plays", "rank")

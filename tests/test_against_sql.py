@@ -69,6 +69,7 @@ CASES = {
     "write_star_layout": (pipeline.write_star_layout, pipeline.STAR_LAYOUT_SQL),
     "song_skip_rates": (reports.song_skip_rates, reports.SKIP_RATES_SQL),
     "session_exit_pages": (reports.session_exit_pages, reports.EXIT_PAGES_SQL),
+    "user_top_artists_monthly": (reports.user_top_artists_monthly, reports.USER_TOP_ARTISTS_SQL),
     "artist_listening_monthly": (reports.artist_listening_monthly, reports.ARTIST_MONTHLY_SQL),
     "filter_plays": (calendar.filter_plays, calendar.PLAYS_SQL),
     "filter_titled_plays": (calendar.filter_titled_plays, calendar.TITLED_PLAYS_SQL),
