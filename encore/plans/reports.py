@@ -742,3 +742,29 @@ def user_top_artists_monthly(spark: SparkSession, data_dir: str, k: int = 3) ->
                        "artist_id").agg(F.count(F.lit(1)).alias("plays"))
     return top_k_with_ties(counts, ["user_id", "year", "month"], "plays", k).select(
         "user_id", "year", "month", "artist_id", "plays", "rank")
+
+
+# ---------------------------------------------------------------- catalog coverage
+
+UNPLAYED_SONGS_SQL = """
+SELECT s.song_id, s.title, s.artist_id, s.year, CAST(s.duration AS DECIMAL(9,5)) AS duration
+FROM song_catalog s
+WHERE NOT EXISTS (SELECT 1 FROM listen_events p
+                  WHERE p.page = 'NextSong' AND p.song = s.title
+                    AND CAST(p.length AS DECIMAL(9,5)) = CAST(s.duration AS DECIMAL(9,5)))
+"""
+
+
+def unplayed_catalog_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog records that no play matches, by the fact's own rule (exact title and duration).
+
+    The counterpart of the unmatched play titles: songs the catalog holds but
+    nobody heard in the log, repeats of a record kept as stored. The plays are
+    first cut to their distinct (title, length) pairs, which folds a hit's
+    plays before the shuffle, then the catalog is anti-joined against them.
+    """
+    events, catalog = staged_event_tables(spark, data_dir)
+    heard = star.titled_plays(events).select(
+        F.col("song").alias("title"), F.col("length").alias("duration")).distinct()
+    songs = star.songs(catalog)
+    return songs.join(heard, ["title", "duration"], "left_anti").select(*songs.columns)

@@ -70,6 +70,7 @@ CASES = {
     "song_skip_rates": (reports.song_skip_rates, reports.SKIP_RATES_SQL),
     "session_exit_pages": (reports.session_exit_pages, reports.EXIT_PAGES_SQL),
     "user_top_artists_monthly": (reports.user_top_artists_monthly, reports.USER_TOP_ARTISTS_SQL),
+    "unplayed_catalog_songs": (reports.unplayed_catalog_songs, reports.UNPLAYED_SONGS_SQL),
     "artist_listening_monthly": (reports.artist_listening_monthly, reports.ARTIST_MONTHLY_SQL),
     "filter_plays": (calendar.filter_plays, calendar.PLAYS_SQL),
     "filter_titled_plays": (calendar.filter_titled_plays, calendar.TITLED_PLAYS_SQL),
