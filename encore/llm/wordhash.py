@@ -80,6 +80,7 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
     row: int = 0
     _cache: dict = field(default_factory=dict)
 
@@ -97,6 +98,10 @@ class Words:
             self._cache["owner"] = np.repeat(np.arange(self.texts), self.counts)
         return self._cache["owner"]
 
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes between ``starts`` and ``ends``; a whole word gives that word's hash."""
+        return mix((self.sums[ends] - self.sums[starts]) * _power_tables(len(self.sums))[1][starts])
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of ``width`` consecutive words of one text, and the index of each first word."""
         n = len(self.hashes) - width + 1
@@ -143,7 +148,7 @@ def words_of(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> Words:
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(rule.values[data] * power[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), sums)
 
 
 def blocks(texts: pa.Array, rule: WordRule, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
