@@ -2,9 +2,9 @@
 
 Two generative models, one of good texts and one of all texts, count hashed words
 and word pairs in a fixed number of slots. A text's importance weight is the log
-ratio of its likelihoods. Gumbel noise on the weights turns a plain top-k into a
-sample drawn in proportion to them; k is found by hash-bucket histograms, so
-nothing is sorted.
+ratio of its likelihoods under the two. Gumbel noise on the weights turns a plain
+top-k into a sample drawn in proportion to them; k is found by histograms of the
+noisy weights, so nothing is sorted.
 """
 
 from __future__ import annotations
@@ -39,22 +39,21 @@ def log_ratios(docs: DataFrame, good: DataFrame, text_column: str = "text") -> n
 
 
 def weigher(ratios: np.ndarray) -> Callable[[Column | str], Column]:
-    """A column function: text to struct (log_ratio, grams), summed over its n-grams."""
+    """A column function: text to struct (ratios, grams), the sum and number of log ratios per n-gram width."""
 
-    @F.arrow_udf("log_ratio double, grams long")
+    @F.arrow_udf("ratios array<double>, grams array<long>")
     def weigh(texts: pa.Array) -> pa.Array:
-        totals, counts = [np.empty(0)], [np.empty(0, np.int64)]
+        totals, counts = [np.empty((0, len(WIDTHS)))], [np.empty((0, len(WIDTHS)), np.int64)]
         for words in blocks(texts, SPACED_WORDS):
-            total, n = np.zeros(words.texts), np.zeros(words.texts, np.int64)
-            for width in WIDTHS:
-                hashes, at = words.shingles(width)
-                owner = words.owner()[at]
-                total += np.bincount(owner, weights=ratios[slots(hashes)], minlength=words.texts)
-                n += np.bincount(owner, minlength=words.texts)
-            totals.append(total)
-            counts.append(n)
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(totals)), pa.array(np.concatenate(counts))],
-                                          names=["log_ratio", "grams"])
+            shingles = [words.shingles(width) for width in WIDTHS]
+            owners = [words.owner()[at] for _, at in shingles]
+            totals.append(np.stack([np.bincount(owner, weights=ratios[slots(hashes)], minlength=words.texts)
+                                    for (hashes, _), owner in zip(shingles, owners)], axis=1))
+            counts.append(np.stack([np.bincount(owner, minlength=words.texts) for owner in owners], axis=1))
+        offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * len(WIDTHS))
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(part).ravel())) for part in (totals, counts)],
+            names=["ratios", "grams"])
 
     return weigh
 
@@ -72,32 +71,40 @@ def importance_sample(docs: DataFrame, target: DataFrame, id_column: str = "doc_
 
     ``weight`` is the log ratio of the two models per square root of n-grams,
     relative to a typical target text of the same group, so long texts and
-    frequent languages have no head start. As many documents are drawn as have
-    the weight of all but the lowest share ``lost`` of target texts. A lower
-    ``temperature`` brings the draw closer to a plain top-k.
+    frequent languages have no head start; of words and word pairs, the lower
+    weight counts. Half of the target texts make the model. The others show how
+    unseen good texts are weighted: as many documents are drawn as have the
+    weight of all but the lowest share ``lost`` of them. A lower ``temperature``
+    brings the draw closer to a plain top-k.
 
     NULL and blank texts have no weight and are never selected. Rows that agree
     in id and text share their fate. A group without target texts is measured
-    against all of them; with no target at all, every text is selected.
+    against all of them; with too few to measure, every text is selected.
     """
-    weigh = weigher(log_ratios(docs, target, text_column))
-    scored = lambda df: df.select(F.col(group_column).alias("grp"), weigh(text_column).alias("w")).select("grp", "w.*").where("grams > 0")
-    goal = saved(scored(target).withColumn("mean", F.col("log_ratio") / F.col("grams")), "target")
-    typical = goal.groupBy("grp").agg(F.median("mean").alias("usual"))
-    overall = goal.agg(F.coalesce(F.median("mean"), F.lit(0.0))).first()[0]
-
-    def weighted(df: DataFrame) -> DataFrame:
-        return (df.alias("d").join(typical.withColumnRenamed("grp", "_grp"), F.expr("grp <=> _grp"), "left")
-                .withColumn("weight", F.when(F.col("grams") > 0, (
-                    F.col("log_ratio") - F.coalesce("usual", F.lit(overall)) * F.col("grams")) / F.sqrt("grams")))
-                .drop("_grp", "usual"))
-
-    least = weighted(goal).agg(F.percentile("weight", F.lit(lost))).first()[0]
-    every = docs.select(F.col(id_column).alias("id"), F.col(group_column).alias("grp"),
-                        hash_key(id_column, text_column).alias("hash"), weigh(text_column).alias("w"))
+    half = F.pmod(F.xxhash64(id_column, F.lit("half")), F.lit(2))
+    weigh = weigher(log_ratios(docs, target.where(half == 0), text_column))
+    mean = lambda k: F.when(F.col("grams")[k] > 0, F.col("ratios")[k] / F.col("grams")[k])
+    each = range(len(WIDTHS))
+    unseen = saved(target.where(half == 1).select(F.col(group_column).alias("grp"), weigh(text_column).alias("w"))
+                   .select("grp", "w.*"), "target")
+    usual = lambda k: F.median(mean(k)).alias(f"usual{k}")
+    typical = unseen.groupBy(F.col("grp").alias("_grp")).agg(*[usual(k) for k in each])
+    overall = unseen.agg(*[usual(k) for k in each]).first()
+
+    def relative(df: DataFrame) -> DataFrame:
+        joined = df.join(typical, F.expr("grp <=> _grp"), "left")
+        return joined.withColumns({f"z{k}": (mean(k) - F.coalesce(f"usual{k}", F.lit(overall[k] or 0.0))) * F.sqrt(F.col("grams")[k])
+                                   for k in each}).drop("_grp", *[f"usual{k}" for k in each])
+
+    spread = relative(unseen).agg(*[F.median(F.abs(f"z{k}")) for k in each]).first()
+    weight = F.least(*[F.col(f"z{k}") / (spread[k] or 1.0) for k in each], F.lit(None).cast("double"))
+    least = relative(unseen).agg(F.percentile(weight, F.lit(lost))).first()[0]
+
+    scored = docs.select(F.col(id_column).alias("id"), F.col(group_column).alias("grp"),
+                         hash_key(id_column, text_column).alias("hash"), weigh(text_column).alias("w"))
     uniform = (F.col("hash") + 0.5) / F.lit(float(1 << KEY_BITS))
     noisy = F.col("weight") / temperature - F.log(-F.log(uniform))
-    rows = saved(weighted(every.select("id", "grp", "hash", "w.*"))
+    rows = saved(relative(scored.select("id", "grp", "hash", "w.*")).withColumn("weight", weight)
                  .withColumn("key", ((F.lit(float(1 << 30)) - noisy) * _SCALE).cast("long"))
                  .select("id", "weight", "key"), "weights")
 
