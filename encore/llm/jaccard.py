@@ -6,8 +6,8 @@ n-grams first. Seen as paths from a root, these ordered sets form a prefix tree:
 1. Two sets can only be similar enough if they share an n-gram within their
    first few (the prefix). The tree's top levels are therefore spread over the
    cluster by prefix n-gram; only sets below a common one can link.
-2. There, a set is first compared with two others only, its neighbour in size
-   and the smallest id. In a group of copies nearly every set links at once.
+2. There, a set is first compared with few others: neighbours in size and the
+   smallest sets. In a group of copies nearly every set links at once.
 3. All pairs that still lie in different components are then compared, so no
    link is lost, while a group of m copies never makes m * m pairs.
 4. Comparing walks the tree's paths in order: sets that begin alike share the
@@ -30,6 +30,7 @@ from encore.llm.components import smallest_reachable
 from encore.llm.shared import frequency_sketch, may_contain, membership, saved, slots
 from encore.llm.wordhash import SPACED_WORDS, Words, blocks, mix
 
+_FIRST = 6  # partners that a set is compared with before components are formed
 _WALK = 64  # n-grams that a walk down the tree takes between two checks of its bound
 
 
@@ -165,12 +166,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             "smallest": F.min(F.struct("node", "n", "at")).over(below)})
         .where("here > 1"), "branches")
 
-    def pairs(of: DataFrame) -> DataFrame:
+    def pairs(of: DataFrame, *by: str) -> DataFrame:
         return (of.where("node <> node2").where(_possible(percent))
-                .select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct())
-
-    first = saved(pairs(branches.select("node", "n", "at", F.explode(F.array("previous", "smallest")).alias("o"))
-                        .selectExpr("node", "n", "at", "o.node AS node2", "o.n AS n2", "o.at AS at2")), "pairs")
+                .groupBy(*by, F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b"))
+                .agg(F.count(F.lit(1)).alias("branches")))
+
+    # A partner that many branches propose is likely similar, so those are tried first.
+    proposed = pairs(branches.select("node", "n", "at", F.explode(F.array("previous", "smallest")).alias("o"))
+                     .selectExpr("node", "n", "at", "o.node AS node2", "o.n AS n2", "o.at AS at2"), "node")
+    ranked = proposed.withColumn("place", F.row_number().over(
+        Window.partitionBy("node").orderBy(F.desc("branches"), "a", "b"))).where(F.col("place") <= _FIRST)
+    first = saved(ranked.select("a", "b").distinct(), "pairs")
     paths = saved(_ordered_sets(docs, branches.select("node").distinct(), width, sketch), "paths")
     links = saved(_linked(first, paths, percent), "linked")
     found = smallest_reachable(links)
@@ -185,7 +191,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     mixed = saved(placed.join(largest, "token").drop("components"), "mixed")
     outside = mixed.where("component <> main").selectExpr(
         "token", "node AS node2", "n AS n2", "at AS at2", "component AS component2")
-    rest = pairs(mixed.join(outside, "token").where("component <> component2")).join(first, ["a", "b"], "left_anti")
+    rest = (pairs(mixed.join(outside, "token").where("component <> component2")).select("a", "b")
+            .join(first, ["a", "b"], "left_anti"))
     more = _linked(saved(rest, "pairs"), paths, percent)
     found = smallest_reachable(found.selectExpr("node AS a", "component AS b").union(more))
 
