@@ -80,7 +80,7 @@ def _documents(docs: DataFrame, width: int, percent: int, sketch: np.ndarray) ->
 
 
 def _ordered_sets(docs: DataFrame, ids: DataFrame, width: int, sketch: np.ndarray) -> DataFrame:
-    """(node, path): the whole ordered sets of the documents named in ``ids`` (node)."""
+    """(node, path): the whole ordered sets of the documents named in ``ids`` (node), and of a few others."""
     wanted = membership(ids, "node")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +92,7 @@ def _ordered_sets(docs: DataFrame, ids: DataFrame, width: int, sketch: np.ndarra
                     [batch.column(0).slice(words.row, words.texts),
                      _list_array([_ordered(found, sketch) for found in _sets(words, width)])], ["node", "path"])
 
-    return docs.mapInArrow(task, "node long, path array<long>").join(ids, "node", "left_semi")
+    return docs.mapInArrow(task, "node long, path array<long>")
 
 
 def _linked(pairs: DataFrame, paths: DataFrame, percent: int) -> DataFrame:
@@ -177,8 +177,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ranked = proposed.withColumn("place", F.row_number().over(
         Window.partitionBy("node").orderBy(F.desc("branches"), "a", "b"))).where(F.col("place") <= _FIRST)
     first = saved(ranked.select("a", "b").distinct(), "pairs")
-    paths = saved(_ordered_sets(docs, branches.select("node").distinct(), width, sketch), "paths")
-    links = saved(_linked(first, paths, percent), "linked")
+
+    def linked(of: DataFrame) -> DataFrame:
+        """Compare only the sets that occur in a pair; whole sets are far larger than all else here."""
+        nodes_of = of.select(F.explode(F.array("a", "b")).alias("node"))
+        return saved(_linked(of, saved(_ordered_sets(docs, nodes_of, width, sketch), "paths"), percent), "linked")
+
+    links = linked(first)
     found = smallest_reachable(links)
 
     # What is left: pairs below one n-gram but in different components. Rows of the n-gram's largest
@@ -193,7 +198,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "token", "node AS node2", "n AS n2", "at AS at2", "component AS component2")
     rest = (pairs(mixed.join(outside, "token").where("component <> component2")).select("a", "b")
             .join(first, ["a", "b"], "left_anti"))
-    more = _linked(saved(rest, "pairs"), paths, percent)
+    more = linked(saved(rest, "pairs"))
     found = smallest_reachable(found.selectExpr("node AS a", "component AS b").union(more))
 
     return (sized.join(nodes.select("digest", "n", "node"), ["digest", "n"], "left")
