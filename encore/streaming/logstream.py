@@ -14,18 +14,17 @@ Sinks are exactly-once:
 * plain append streams use the Parquet file sink, whose commit log already
   makes replays idempotent.
 
-Late lines: the windowed counts keep their state keyed by event time with a
-watermark (``late_tolerance``, 7 days by default, well above the 1-3 days a
-line can arrive late), so a late line still updates its window or day and
-state older than the tolerance is dropped. Sessions need no state in the
-stream: activity points are appended and the session view is rebuilt from
-them, so lateness has no limit there.
+Late lines count however late they come. The counts per minute and per day are
+stored batch by batch and added up on reading, activity points are appended and
+sessions rebuilt from them, so none of these jobs keeps state that could expire.
 
 Each ``*_result`` function reads a sink back as the job's current answer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,7 +41,6 @@ from encore.sources.tables import song_catalog, songplay_history, staged_songs
 from encore.tables import SONGPLAYS, STAGING_EVENTS
 
 LINES_SCHEMA = "file string, line_no int, body string"
-DEFAULT_LATE_TOLERANCE = "7 days"
 DEFAULT_GAP_MS = 1_800_000
 FACT_REQUIRED = [c for c in SONGPLAYS.required if c != "songplay_id"]
 
@@ -65,13 +63,6 @@ def loaded_stream(lines: DataFrame) -> DataFrame:
     return parsed_stream(lines).where("loaded")
 
 
-def _with_event_time(df: DataFrame, late_tolerance: str) -> DataFrame:
-    # The instant itself (not a wall clock), so windows align to UTC whatever the session zone.
-    return (df.where(F.col("ts").isNotNull())
-            .withColumn("event_time", F.timestamp_millis("ts"))
-            .withWatermark("event_time", late_tolerance))
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch as partition batch_id=<id>, replacing any earlier attempt."""
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -160,54 +151,54 @@ MINUTE_DDL = "window_start bigint, userId int, plays bigint"
 DAY_DDL = "day date, userId int, plays bigint, paid int"
 
 
+def _counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None,
+                   until_drained: bool, count: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Store each micro-batch's own counts under its batch id; readers add them up.
+
+    The stream keeps no state, so a line counts however late it comes, and a
+    batch that runs again replaces its own counts.
+    """
+    lines = loaded_stream(line_stream(spark, source, files_per_batch)).where(F.col("ts").isNotNull())
+    return _run(lines.writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(count(batch), sink, batch_id)), checkpoint, until_drained)
+
+
 def plays_per_minute_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                            late_tolerance: str = DEFAULT_LATE_TOLERANCE,
                             files_per_batch: int | None = None,
                             until_drained: bool = True) -> StreamingQuery:
-    """Running plays per (one-minute window, user) with late lines folded into their window.
+    """Plays per (minute, user), as each batch of lines brings them."""
+    def count(lines: DataFrame) -> DataFrame:
+        minute = F.col("ts") - F.pmod(F.col("ts"), F.lit(60_000))
+        return (lines.where(F.col("page") == PLAY_PAGE).groupBy(minute.alias("window_start"), "userId")
+                .agg(F.count(F.lit(1)).alias("plays")))
 
-    The stateful aggregation emits, per micro-batch, the (window, user)
-    counts it changed; they are stored under the batch id. Counts only grow,
-    so the newest count of a key is its largest.
-    """
-    plays = _with_event_time(loaded_stream(line_stream(spark, source, files_per_batch)),
-                             late_tolerance).where(F.col("page") == PLAY_PAGE)
-    counts = (plays.groupBy(F.window("event_time", "1 minute").alias("w"), "userId")
-              .agg(F.count(F.lit(1)).alias("plays"))
-              .select((F.unix_millis(F.col("w.start"))).alias("window_start"), "userId", "plays"))
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id)))
-    return _run(writer, checkpoint, until_drained)
+    return _counts_stream(spark, source, sink, checkpoint, files_per_batch, until_drained, count)
 
 
 def plays_per_minute_result(spark: SparkSession, sink: str) -> DataFrame:
-    latest = (_read_batches(spark, sink, MINUTE_DDL).groupBy("window_start", "userId")
-              .agg(F.max("plays").alias("plays")))
-    return latest.groupBy("window_start").agg(
+    per_user = (_read_batches(spark, sink, MINUTE_DDL).groupBy("window_start", "userId")
+                .agg(F.sum("plays").alias("plays")))
+    return per_user.groupBy("window_start").agg(
         F.sum("plays").cast("bigint").alias("plays"),
         F.count("userId").cast("bigint").alias("listeners"))
 
 
 def daily_active_users_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                              late_tolerance: str = DEFAULT_LATE_TOLERANCE,
                               files_per_batch: int | None = None,
                               until_drained: bool = True) -> StreamingQuery:
-    """Running (UTC day, user): plays and whether any line was on the paid level."""
-    lines = _with_event_time(loaded_stream(line_stream(spark, source, files_per_batch)),
-                             late_tolerance)
-    per_user = (lines.groupBy(F.window("event_time", "1 day").alias("w"), "userId")
+    """Per (UTC day, user), as each batch brings them: plays and whether any line was on the paid level."""
+    def count(lines: DataFrame) -> DataFrame:
+        return (lines.groupBy(utc_date("ts").alias("day"), "userId")
                 .agg(F.count(F.when(F.col("page") == PLAY_PAGE, 1)).alias("plays"),
-                     F.max(F.when(F.col("level") == "paid", 1).otherwise(0)).alias("paid"))
-                .select(utc_date(F.unix_millis(F.col("w.start"))).alias("day"), "userId", "plays", "paid"))
-    writer = (per_user.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id)))
-    return _run(writer, checkpoint, until_drained)
+                     F.max(F.when(F.col("level") == "paid", 1).otherwise(0)).alias("paid")))
+
+    return _counts_stream(spark, source, sink, checkpoint, files_per_batch, until_drained, count)
 
 
 def daily_active_users_result(spark: SparkSession, sink: str) -> DataFrame:
-    latest = (_read_batches(spark, sink, DAY_DDL).groupBy("day", "userId")
-              .agg(F.max("plays").alias("plays"), F.max("paid").alias("paid")))
-    per_day = latest.groupBy("day").agg(
+    per_user = (_read_batches(spark, sink, DAY_DDL).groupBy("day", "userId")
+                .agg(F.sum("plays").alias("plays"), F.max("paid").alias("paid")))
+    per_day = per_user.groupBy("day").agg(
         F.count("userId").cast("bigint").alias("users"),
         F.count(F.when(F.col("paid") == 1, F.col("userId"))).cast("bigint").alias("paid_users"),
         F.sum("plays").cast("bigint").alias("plays"))

@@ -137,3 +137,17 @@ def test_late_line_stream_matches_batch_report(spark):
     assert multiset(got.select("file_day", "event_day", "days_late", "lines").collect()) == \
         multiset(want.select("file_day", "event_day", "days_late", "lines").collect())
     assert got.count() > 0
+
+
+def test_lines_two_weeks_late_still_count(spark):
+    late = BASE_TS - 14 * 86_400_000
+    folder = fresh_dir(spark, "late_test")
+    for i, bodies in enumerate([[line(ts=BASE_TS), line(ts=late)], [line(ts=late, itemInSession=5), line(ts=late, userId="8")]]):
+        _land(spark, folder, i, bodies)
+        for start, name in ((logstream.plays_per_minute_stream, "minutes"), (logstream.daily_active_users_stream, "days")):
+            start(spark, f"{folder}/landing-*", f"{folder}/{name}", f"{folder}/ckpt-{name}")
+    minutes = {r["window_start"]: (r["plays"], r["listeners"])
+               for r in logstream.plays_per_minute_result(spark, f"{folder}/minutes").collect()}
+    assert minutes == {BASE_TS - BASE_TS % MIN: (1, 1), late - late % MIN: (3, 2)}
+    days = sorted((r["plays"], r["users"]) for r in logstream.daily_active_users_result(spark, f"{folder}/days").collect())
+    assert days == [(1, 1), (3, 2)]
