@@ -60,21 +60,30 @@ def _one_object(body: Column) -> Column:
     return F.coalesce(trimmed.startswith("{"), F.lit(False)) & single
 
 
+#: How JSON writes a number; casts alone also take NaN, Infinity and trailing type letters.
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+#: Digits other than 0 after the point, and no exponent that could move them before it.
+_FRACTION = r"^-?[0-9]+\.[0-9]*[1-9][0-9]*$"
+
+
 def _typed(raw: Column, name: str, dtype: str, width: int | None) -> tuple[Column, Column]:
     """(typed value, failure reason or NULL) for one column read as text."""
     if dtype == "string":
         bad = raw.isNotNull() & (F.octet_length(raw) > F.lit(width or 250))
         return raw, F.when(bad, F.lit(f"{name} longer than {width or 250} bytes"))
     text = F.nullif(F.trim(raw), F.lit(""))
+    number = F.when(text.rlike(_NUMBER), text)
     if dtype in _INT_RANGE:
         lo, hi = _INT_RANGE[dtype]
-        exact = text.try_cast(dtype)
-        dec = text.try_cast("decimal(38,6)")
+        exact = number.try_cast(dtype)
+        dec = F.when(~number.rlike(_FRACTION), number.try_cast("decimal(38,18)"))
         integral = dec.isNotNull() & (dec == F.floor(dec)) & dec.between(lo, hi)
         value = F.coalesce(exact, F.when(integral, dec.cast(dtype)))
         reason = f"{name} is not an integer in range"
     else:
-        value = text.try_cast(dtype)
+        value = number.try_cast(dtype)
+        if dtype in ("float", "double"):  # too large a number is cast to infinity
+            value = F.when(F.abs(value) < F.lit(float("inf")), value)
         reason = f"{name} is not a valid {dtype}"
     return value, F.when(text.isNotNull() & value.isNull(), F.lit(reason))
 

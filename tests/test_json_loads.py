@@ -162,3 +162,10 @@ def test_songs_write_refuses_null_year_or_artist(spark):
     with pytest.raises(ConstraintViolation):
         warehouse.append(rows, namespace, SONGS)
     assert warehouse.read(spark, namespace, "songs").count() == 0
+
+
+def test_numbers_that_json_does_not_write_are_refused(spark):
+    bodies = [json.dumps({**event(), "userId": v}) for v in ("39.0000001", "39.0", "3.9e1", "12d")]
+    bodies += [json.dumps({**event(), "registration": v}) for v in ("NaN", "Infinity", "1e999", "12d", "1.5e12")]
+    got = _by_line(staging.staged_lines(lines_frame(spark, bodies)))
+    assert [got[i + 1]["reason"] is None for i in range(len(bodies))] == [False, True, True, False, False, False, False, False, True]
