@@ -11,6 +11,7 @@ scale with the number of buckets, not of rows).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ def _order_key(cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
+def _join_back(df: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with the columns of ``per_key`` for the same keys; NULL keys match each other."""
+    other = per_key.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return df.join(other, same, "left").drop(*[f"_of_{k}" for k in keys])
+
+
 def lag_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                values: Sequence[str], bucket: str, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<v>``: each value of the previous row of the same key in ``order``.
@@ -42,7 +50,7 @@ def lag_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                                 *[F.col(v).alias(v) for v in values])).alias("_last")))
     across = Window.partitionBy(*keys).orderBy(bucket)
     carried = last.select(*keys, bucket, F.lag("_last").over(across).alias("_carry"))
-    joined = with_local.join(carried, [*keys, bucket], "left")
+    joined = _join_back(with_local, carried, [*keys, bucket])
     out = joined
     for v in values:
         out = out.withColumn(
@@ -60,12 +68,12 @@ def ffill_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     last = (df.where(F.col(value).isNotNull()).groupBy(*keys, bucket)
             .agg(F.max(F.struct(_order_key(order).alias("o"), F.col(value).alias("v")))
                  .getField("v").alias("_bucket_last")))
-    buckets = df.select(*keys, bucket).distinct().join(last, [*keys, bucket], "left")
+    buckets = _join_back(df.select(*keys, bucket).distinct(), last, [*keys, bucket])
     before = (Window.partitionBy(*keys).orderBy(bucket)
               .rowsBetween(Window.unboundedPreceding, -1))
     carried = buckets.select(*keys, bucket,
                              F.last("_bucket_last", ignorenulls=True).over(before).alias("_carry"))
-    return (local.join(carried, [*keys, bucket], "left")
+    return (_join_back(local, carried, [*keys, bucket])
             .withColumn(out, F.coalesce("_local_fill", "_carry"))
             .drop("_local_fill", "_carry"))
 
@@ -80,6 +88,6 @@ def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*keys, bucket,
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, [*keys, bucket], "left")
+    return (_join_back(local, offsets, [*keys, bucket])
             .withColumn(out, (F.col("_offset") + F.col("_local_pos")).cast("bigint"))
             .drop("_local_pos", "_offset"))

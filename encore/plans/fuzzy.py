@@ -15,7 +15,7 @@ the catalog once, and its join-back is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.text import PLAY_PAGE, normalize_text, user_id_int
@@ -55,7 +55,7 @@ def fuzzy_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
     songs = catalog.select("song_id", "title", "duration", "artist_name").distinct()
     names = normalized(songs, "artist_name", "name_n").withColumn(
-        "feat_n", F.split(F.col("name_n"), FEATURING, 2)[0])
+        "feat_n", F.substring_index("name_n", FEATURING, 1))
     songs_n = (songs.join(normalized(songs, "title", "title_n"), "title")
                .join(names, "artist_name", "left")
                .select("song_id", "title_n", "duration", "name_n", "feat_n"))
@@ -83,7 +83,10 @@ def fuzzy_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce(F.col("artist"), F.lit(_ABSENT)).alias("p_artist"))
     matched = salted_join(keyed_plays, key_songs, ["song", "p_length", "p_artist"],
                           ["k_song", "k_length", "k_artist"], how="left", sample_from=raw_keys)
-    return matched.select("ts", "user_id", "session_id", "item_in_session", "song_id").distinct()
+    # Rows that agree in these four columns can differ in title, length or artist: one match is enough.
+    any_match = F.max("song_id").over(Window.partitionBy("ts", "user_id", "session_id", "item_in_session"))
+    return (matched.select("ts", "user_id", "session_id", "item_in_session", "song_id").distinct()
+            .withColumn("_match", any_match).where(F.col("song_id").isNotNull() | F.col("_match").isNull()).drop("_match"))
 
 
 def fuzzy_song_match(spark: SparkSession, data_dir: str) -> DataFrame:
