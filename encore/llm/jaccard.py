@@ -8,11 +8,15 @@ n-grams first. Seen as paths from a root, these ordered sets form a prefix tree:
    cluster by prefix n-gram; only sets below a common one can link.
 2. There, a set is first compared with few others: neighbours in size and the
    smallest sets. In a group of copies nearly every set links at once.
-3. All pairs that still lie in different components are then compared, so no
-   link is lost, while a group of m copies never makes m * m pairs.
-4. Comparing walks the tree's paths in order: sets that begin alike share the
-   overlap counted so far, and a path ends once its remaining length cannot
-   reach the needed overlap.
+3. A set that shares a prefix n-gram with another component is then compared
+   with that component, so no link is lost, while a group of m copies never
+   makes m * m pairs.
+4. Each set has a bitmap of its n-grams, about a thirtieth of its size. A bit
+   that only one of two sets has stands for an n-gram that the other lacks, so
+   bitmaps rule most pairs out, a block of a component's sets at a time.
+5. The pairs left are decided exactly, by walking the tree's paths in order:
+   sets that begin alike share the overlap counted so far, and a path ends once
+   its remaining length cannot reach the needed overlap.
 
 Documents with equal sets are one node from the start.
 """
@@ -32,6 +36,7 @@ from encore.llm.wordhash import SPACED_WORDS, Words, blocks, mix
 
 _FIRST = 6  # partners that a set is compared with before components are formed
 _WALK = 64  # n-grams that a walk down the tree takes between two checks of its bound
+_BLOCK = 1 << 17  # bytes of bitmaps that are compared with one set at a time, on average
 
 
 def _sets(words: Words, width: int) -> Iterator[np.ndarray]:
@@ -54,6 +59,13 @@ def _ordered(hashes: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     return np.sort((rarity << 48) | (hashes >> np.uint64(16)).astype(np.int64))
 
 
+def _bitmap(hashes: np.ndarray) -> bytes:
+    """A bit per n-gram, in a power of two of bits: two to four times as many as n-grams."""
+    bits = np.zeros(max(64, 2 << len(hashes).bit_length()), dtype=bool)
+    bits[(hashes >> np.uint64(16)) & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
 def _list_array(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.zeros(len(parts) + 1, dtype=np.int32)
     np.cumsum([len(p) for p in parts], out=offsets[1:])
@@ -61,22 +73,54 @@ def _list_array(parts: list[np.ndarray]) -> pa.Array:
 
 
 def _documents(docs: DataFrame, width: int, percent: int, sketch: np.ndarray) -> DataFrame:
-    """Per document: the size of its set, a digest of it, and its prefix."""
+    """Per document: the size of its set, a digest of it, its prefix and its bitmap."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in blocks(batch.column(1), SPACED_WORDS):
-                sizes, digests, prefixes = [], [], []
+                sizes, digests, prefixes, bitmaps = [], [], [], []
                 for found in _sets(words, width):
                     n = len(found)
                     sizes.append(n)
                     digests.append(int(mix(np.add.reduce(mix(found), keepdims=True) + np.uint64(n)).view(np.int64)[0]))
                     prefixes.append(_ordered(found, sketch)[:n - -(-percent * n // 100) + 1 if n else 0])
+                    bitmaps.append(_bitmap(found))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(words.row, words.texts), pa.array(sizes, pa.int64()),
-                     pa.array(digests, pa.int64()), _list_array(prefixes)], ["doc_id", "n", "digest", "prefix"])
+                     pa.array(digests, pa.int64()), _list_array(prefixes), pa.array(bitmaps, pa.binary())],
+                    ["doc_id", "n", "digest", "prefix", "bits"])
+
+    return docs.mapInArrow(task, "doc_id long, n long, digest long, prefix array<long>, bits binary")
+
+
+def _plausible(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a set (node, n, bits) and one of its ``others`` that their bitmaps do not rule out.
 
-    return docs.mapInArrow(task, "doc_id long, n long, digest long, prefix array<long>")
+    The ``others`` of a row have bitmaps of one length. A longer bitmap is folded to the shorter one's length.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, sizes = batch.column("node").to_numpy(), batch.column("n").to_numpy()
+            at = batch.column("others").offsets.to_numpy()
+            other_ids, other_sizes, other_bits = batch.column("others").values.flatten()
+            other_ids, other_sizes = other_ids.to_numpy(), other_sizes.to_numpy()
+            left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for i, own in enumerate(batch.column("bits").to_pylist()):
+                here = slice(at[i], at[i + 1])
+                theirs = np.frombuffer(b"".join(other_bits[here].to_pylist()), np.uint64).reshape(at[i + 1] - at[i], -1)
+                mine = np.frombuffer(own, np.uint64).reshape(1, -1)
+                width = min(mine.shape[1], theirs.shape[1])
+                mine, theirs = (np.bitwise_or.reduce(x.reshape(len(x), -1, width), axis=1) for x in (mine, theirs))
+                need = -(-percent * (sizes[i] + other_sizes[here]) // (100 + percent))
+                keep = ((sizes[i] - np.bitwise_count(mine & ~theirs).sum(axis=1, dtype=np.int64) >= need)
+                        & (other_sizes[here] - np.bitwise_count(theirs & ~mine).sum(axis=1, dtype=np.int64) >= need))
+                found = other_ids[here][keep]
+                left.append(np.minimum(found, ids[i]))
+                right.append(np.maximum(found, ids[i]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
+
+    return rows.select("node", "n", "bits", "others").mapInArrow(task, "a long, b long").distinct()
 
 
 def _ordered_sets(docs: DataFrame, ids: DataFrame, width: int, sketch: np.ndarray) -> DataFrame:
@@ -153,8 +197,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     # Equal sets become one node, named by its smallest id.
     nodes = saved(sized.where("n > 0").groupBy("digest", "n")
-                  .agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
-                  .select("digest", "n", F.col("first.doc_id").alias("node"), F.col("first.prefix").alias("prefix")),
+                  .agg(F.min(F.struct("doc_id", "prefix", "bits")).alias("first"))
+                  .select("digest", "n", F.col("first.doc_id").alias("node"), "first.prefix", "first.bits"),
                   "nodes")
     below = Window.partitionBy("token")
     by_size = below.orderBy("n", "node")
@@ -176,7 +220,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                      .selectExpr("node", "n", "at", "o.node AS node2", "o.n AS n2", "o.at AS at2"), "node")
     ranked = proposed.withColumn("place", F.row_number().over(
         Window.partitionBy("node").orderBy(F.desc("branches"), "a", "b"))).where(F.col("place") <= _FIRST)
-    first = saved(ranked.select("a", "b").distinct(), "pairs")
+    bitmaps = nodes.where("node IS NOT NULL").select("node", "n", "bits")
+    other = bitmaps.select(F.col("node").alias("b"), F.array(F.struct("node", "n", "bits")).alias("others"))
+    first = saved(_plausible(ranked.select(F.col("a").alias("node"), "b").distinct()
+                             .join(other, "b").join(bitmaps, "node"), percent), "pairs")
 
     def linked(of: DataFrame) -> DataFrame:
         """Compare only the sets that occur in a pair; whole sets are far larger than all else here."""
@@ -186,17 +233,36 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = linked(first)
     found = smallest_reachable(links)
 
-    # What is left: pairs below one n-gram but in different components. Rows of the n-gram's largest
-    # component need no comparison with each other, so one side of the join holds only the others.
+    # What is left: sets below one n-gram but in different components. Rows of the n-gram's largest
+    # component need no comparison with each other, so one side of the join holds only the others,
+    # and the other side has one row per component.
     placed = saved(branches.join(found, "node", "left")
                    .select("token", "node", "n", "at", F.coalesce("component", "node").alias("component")), "placed")
-    largest = (placed.groupBy("token", "component").agg(F.count(F.lit(1)).alias("rows"))
-               .groupBy("token").agg(F.max_by("component", F.struct("rows", "component")).alias("main"),
-                                     F.count(F.lit(1)).alias("components")).where("components > 1"))
-    mixed = saved(placed.join(largest, "token").drop("components"), "mixed")
-    outside = mixed.where("component <> main").selectExpr(
-        "token", "node AS node2", "n AS n2", "at AS at2", "component AS component2")
-    rest = (pairs(mixed.join(outside, "token").where("component <> component2")).select("a", "b")
+    below_token = (placed.groupBy("token", "component")
+                   .agg(F.count(F.lit(1)).alias("rows"), F.min("n").alias("least_n"), F.max("n").alias("most_n"),
+                        F.max(F.col("n") - F.col("at")).alias("most_left")))
+    largest = (below_token.groupBy("token")
+               .agg(F.max_by("component", F.struct("rows", "component")).alias("main"),
+                    F.count(F.lit(1)).alias("components")).where("components > 1").drop("components"))
+    outside = (placed.join(largest, "token").where("component <> main")
+               .selectExpr("token", "node", "n", "n - at AS left", "component AS own", "main"))
+    reached = saved(
+        outside.join(below_token, "token")
+        .where("component = main OR component < own")
+        .where(f"100 * most_n >= {percent} * n AND 100 * n >= {percent} * least_n AND "
+               f"{100 + percent} * (1 + least(most_left, left)) >= {percent} * (least_n + n)")
+        .select("node", "component").distinct(), "reached")
+
+    members = (bitmaps.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+               .join(reached.select("component").distinct(), "component", "left_semi")
+               .withColumn("bytes", F.length("bits")))
+    parts = members.groupBy("component", "bytes").agg(F.ceil(F.count(F.lit(1)) * F.col("bytes") / _BLOCK).alias("parts"))
+    packed = (members.join(parts, ["component", "bytes"])
+              .groupBy("component", "bytes", F.expr("pmod(xxhash64(node), parts)").alias("part"))
+              .agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"),
+                   F.collect_list(F.struct("node", "n", "bits")).alias("others")))
+    rest = (_plausible(reached.join(bitmaps, "node").join(packed, "component")
+                       .where(f"100 * most_n >= {percent} * n AND 100 * n >= {percent} * least_n"), percent)
             .join(first, ["a", "b"], "left_anti"))
     more = linked(saved(rest, "pairs"))
     found = smallest_reachable(found.selectExpr("node AS a", "component AS b").union(more))
