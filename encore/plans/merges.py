@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from encore.operators import star
 from encore.plans import staging, warehouse
-from encore.session import fresh_namespace
+from encore.session import fresh_dir, fresh_namespace
+from encore.sources import jsonload
 from encore.sources.tables import song_catalog, song_files, staged_songs
 
 SONGS_MERGED_COLUMNS = ("song_id string, title string, artist_id string, year int, "
@@ -47,11 +48,20 @@ def merge_songs(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def upsert_songs(spark: SparkSession, table: str, files: DataFrame, namespace: str) -> DataFrame:
-    """Merge song files into ``table`` by song id; bad files go to a quarantine table."""
-    parsed = staging.staged_files(files.select("file", "body"))
-    bad = (parsed.where(F.col("reason").isNotNull()).select("file", "reason")
-           .join(files.select("file", "body"), "file"))
-    bad.write.mode("append").saveAsTable(f"{namespace}.quarantine_songs")
+    """Merge song files into ``table`` by song id; bad files go to a quarantine table.
+
+    Each file is parsed once. A bad file that the quarantine table already
+    holds with the same body is not added again, so a rerun changes nothing.
+    """
+    path = fresh_dir(spark, "parsed_songs")
+    staging.with_bad_bodies(jsonload.parse_song_files(files, keep=("file", "body"))).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    quarantine = f"{namespace}.quarantine_songs"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quarantine} ({staging.SONG_QUARANTINE_DDL}) USING parquet")
+    bad = parsed.where(F.col("reason").isNotNull()).select("file", "body", "reason").distinct().alias("new")
+    known = spark.table(quarantine).alias("old")
+    same = F.expr("new.file <=> old.file AND new.body <=> old.body")
+    bad.join(known, same, "left_anti").write.insertInto(quarantine)
     warehouse.merge_keyed(spark, table, newest_file_songs(parsed), merge_songs, "song_id")
     return spark.table(table).drop(warehouse.KEY_BUCKET)
 

@@ -194,6 +194,20 @@ def run(spark: SparkSession, files: DataFrame, lines: DataFrame, namespace: str,
     return steps
 
 
+def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the staging and user tables of a new warehouse, reset it, and count each table's rows before and after."""
+    namespace = fresh_namespace(spark, "reset_warehouse")
+    warehouse.reset(spark, namespace)
+    events, catalog = staged_events(listen_events(spark, data_dir)), staged_songs(song_catalog(spark, data_dir))
+    for spec, rows in ((STAGING_EVENTS, events), (STAGING_SONGS, catalog), (USERS, star.users(events))):
+        warehouse.append(rows, namespace, spec, check=False)
+    before = table_counts(spark, namespace)
+    warehouse.reset(spark, namespace)
+    after = table_counts(spark, namespace)
+    return spark.createDataFrame([(s.name, before[s.name], after[s.name]) for s in TABLE_ORDER],
+                                 "table_name string, rows_before bigint, row_count bigint")
+
+
 def table_counts(spark: SparkSession, namespace: str) -> dict[str, int]:
     return warehouse.row_counts(spark, namespace, [s.name for s in TABLE_ORDER])
 

@@ -10,7 +10,7 @@ Two shapes of load exist for each input:
 All parsing happens in one projection over the raw rows (see
 :mod:`encore.sources.jsonload`), so a load is a single scan with no shuffle.
 Writes go to catalog tables in a namespace in the shared work folder and are
-committed by one Spark job each.
+committed by one Spark job each; a strict load first stores its checked rows.
 
 The file-by-file resumable load keeps a ledger of loaded files next to the
 staging table; rows carry their source file, so a restart can skip every file
@@ -70,14 +70,10 @@ def load_songs_strict(spark: SparkSession, files: DataFrame, namespace: str) ->
 
 def _append_new(spark: SparkSession, rows: DataFrame, namespace: str, table: str,
                 ddl: str) -> DataFrame:
-    """Append to ``namespace.table`` (created on first use) in one committed job.
-
-    A guarded row that fails the job leaves the table as it was and raises
-    :class:`~encore.sources.jsonload.LoadError`.
-    """
+    """Append checked rows to ``namespace.table`` (created on first use) in one committed job."""
     name = f"{namespace}.`{table}`"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet")
-    jsonload.strict_write(lambda: rows.write.insertInto(name))
+    rows.write.insertInto(name)
     return spark.table(name)
 
 
@@ -114,6 +110,11 @@ def load_log_prefix(spark: SparkSession, data_dir: str,
 # ---------------------------------------------------------------- quarantine loads
 
 
+def with_bad_bodies(parsed: DataFrame) -> DataFrame:
+    """Parsed rows that keep their raw ``body`` only where it cannot be loaded."""
+    return parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+
+
 def quarantine_events(spark: SparkSession, lines: DataFrame, namespace: str) -> DataFrame:
     """Stage good lines and set bad ones aside, from one parse of the input.
 
@@ -122,33 +123,30 @@ def quarantine_events(spark: SparkSession, lines: DataFrame, namespace: str) ->
     then split into ``staging_events`` and ``quarantine_events``. Returns the
     per-line view: file, line_no, loaded, reason and the 18 staged values.
     """
-    parsed = staged_lines(lines.select("file", "line_no", "body"))
-    view = jsonload.quarantine_view(parsed, STAGING_EVENTS, LINE_KEYS)
+    parsed = with_bad_bodies(jsonload.parse_event_lines(lines, keep=(*LINE_KEYS, "body")))
+    view = jsonload.quarantine_view(parsed, STAGING_EVENTS, (*LINE_KEYS, "body"))
     work = f"{namespace}.`events_parsed`"
     view.write.saveAsTable(work)
     stored = spark.table(work)
     _append_new(spark, stored.where("loaded").select(*STAGING_EVENTS.names), namespace,
                 "staging_events", STAGING_EVENTS.ddl())
-    bad = (stored.where(~F.col("loaded")).select("file", "line_no", "reason")
-           .join(lines.select("file", "line_no", "body"), ["file", "line_no"])
-           .select("file", "line_no", "body", "reason"))
+    bad = stored.where(~F.col("loaded")).select("file", "line_no", "body", "reason")
     _append_new(spark, bad, namespace, "quarantine_events", QUARANTINE_DDL)
-    return stored
+    return stored.drop("body")
 
 
 def quarantine_songs(spark: SparkSession, files: DataFrame, namespace: str) -> DataFrame:
     """Stage good song files and set bad ones aside; returns the per-file view."""
-    parsed = staged_files(files.select("file", "body"))
-    view = jsonload.quarantine_view(parsed, STAGING_SONGS, ("file",))
+    parsed = with_bad_bodies(jsonload.parse_song_files(files, keep=("file", "body")))
+    view = jsonload.quarantine_view(parsed, STAGING_SONGS, ("file", "body"))
     work = f"{namespace}.`songs_parsed`"
     view.write.saveAsTable(work)
     stored = spark.table(work)
     _append_new(spark, stored.where("loaded").select(*STAGING_SONGS.names), namespace,
                 "staging_songs", STAGING_SONGS.ddl())
-    bad = (stored.where(~F.col("loaded")).select("file", "reason")
-           .join(files.select("file", "body"), "file").select("file", "body", "reason"))
+    bad = stored.where(~F.col("loaded")).select("file", "body", "reason")
     _append_new(spark, bad, namespace, "quarantine_songs", SONG_QUARANTINE_DDL)
-    return stored
+    return stored.drop("body")
 
 
 def stage_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,54 +216,37 @@ def _ensure_resume_tables(spark: SparkSession, namespace: str) -> None:
               "(file string, line_count bigint) USING parquet")
 
 
-def _parsed_work_table(spark: SparkSession, lines: DataFrame, namespace: str,
-                       files_per_commit: int) -> DataFrame:
-    """Checked, parsed lines with a commit group per file, written once per namespace.
-
-    The group is a hash of the file name, so every line of a file lands in
-    the same group and a restart finds the same grouping.
-    """
-    work = f"{namespace}.resume_parsed"
-    if not spark.catalog.tableExists(work):
-        files = lines.select(F.countDistinct("file")).first()[0]
-        groups = max(1, -(-files // files_per_commit))
-        checked = jsonload.all_or_nothing(staged_lines(lines), STAGING_EVENTS, "staging_events",
-                                          keep=["file"])
-        jsonload.strict_write(lambda: (
-            checked.withColumn("_group", F.pmod(F.xxhash64("file"), F.lit(groups)).cast("int"))
-            .write.partitionBy("_group").saveAsTable(work)))
-    return spark.table(work)
-
-
 def resume_load(spark: SparkSession, lines: DataFrame, namespace: str,
                 files_per_commit: int = 64, stop_after: int | None = None) -> DataFrame:
     """Load log lines file by file so a stopped run can restart where it left off.
 
-    1. Every line is parsed and checked in one job that writes the work
-       table, split into commit groups of about ``files_per_commit`` files;
-       a bad line fails that job, so nothing is loaded.
-    2. Each group with files missing from the ``loaded_files`` ledger is one
-       job that reads only its own partition and overwrites exactly its own
-       ``file=`` partitions of the staging table (dynamic partition
-       overwrite), so a file is wholly present or absent and re-running a
-       group after a stop replaces rather than doubles it. The ledger is
+    1. The lines of every file that the ``loaded_files`` ledger does not name
+       are parsed and checked in one job, which stores them in a new folder by
+       commit groups of about ``files_per_commit`` files. A bad line fails that
+       job, so nothing is loaded.
+    2. Each group is one job that overwrites exactly its own ``file=``
+       partitions of the staging table (dynamic partition overwrite), so
+       loading a file again replaces rather than doubles it. The ledger is
        appended after the group's data commit.
-    3. A restart reads the ledger and skips every recorded file.
+    3. A restart does the same with the files still missing from the ledger.
+       It needs nothing that an earlier attempt left behind, and files that
+       arrived since then are loaded too. Lines added to a file after it was
+       recorded are not seen.
 
     ``stop_after`` stops after that many groups, to stand for an interrupted
     run. Returns the staged rows with their source file.
     """
     _ensure_resume_tables(spark, namespace)
-    work = _parsed_work_table(spark, lines, namespace, files_per_commit)
-    ledger = spark.table(f"{namespace}.loaded_files").select("file")
-    # One small row per pending commit group.
-    pending = [r["_group"] for r in work.select("file", "_group").distinct()
-               .join(ledger, "file", "left_anti").select("_group").distinct()
-               .orderBy("_group").collect()]
-    for done, group in enumerate(pending):
-        if stop_after is not None and done >= stop_after:
-            break
-        chosen = work.where(F.col("_group") == group).join(ledger, "file", "left_anti")
+    missing = lines.join(spark.table(f"{namespace}.loaded_files").select("file").distinct(), "file", "left_anti")
+    files = missing.select(F.countDistinct("file")).first()[0]
+    groups = max(1, -(-files // files_per_commit))
+    grouped = staged_lines(missing).withColumn("_group", F.pmod(F.xxhash64("file"), F.lit(groups)).cast("int"))
+    checked = jsonload.all_or_nothing(grouped, STAGING_EVENTS, "staging_events",
+                                      keep=["file", "_group"], partition_by=["_group"])
+    # One small row per commit group.
+    pending = sorted(r["_group"] for r in checked.select("_group").distinct().collect())
+    for group in pending[:stop_after]:
+        chosen = checked.where(F.col("_group") == group)
         with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             (chosen.select(*STAGING_EVENTS.names, "file").write
              .insertInto(f"{namespace}.staging_events_by_file", overwrite=True))

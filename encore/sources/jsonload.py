@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.session import fresh_dir
 from encore.tables import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 # The paths file for the event log: one JSONPath per staging_events column, in column order.
@@ -160,18 +161,20 @@ LOAD_MARK = "unloadable row:"
 
 
 def all_or_nothing(parsed: DataFrame, spec: TableSpec, what: str,
-                   keep: Sequence[str] = ()) -> DataFrame:
-    """The loadable columns of ``parsed``, failing the writing job at the first bad row.
+                   keep: Sequence[str] = (), partition_by: Sequence[str] = ()) -> DataFrame:
+    """The loadable columns of ``parsed``, or a :class:`LoadError` if any row has a reason.
 
-    The check travels inside the written values, so a strict load parses its
-    input once: the job that writes also validates, and when it meets a row
-    with a reason it fails, its commit is abandoned and nothing is written.
-    Wrap the write in :func:`strict_write` to get a :class:`LoadError`.
+    The rows are parsed and checked once, while they are written to a new
+    folder below the work root. Callers append the returned rows, so no table
+    is touched before the whole input has passed, whatever the output committer.
     """
     first = spec.names[0]
     bad = F.col("reason").isNotNull()
     guard = F.when(bad, F.raise_error(F.concat(F.lit(f"{LOAD_MARK} {what}: "), F.col("reason"))))
-    return parsed.select(*keep, guard.otherwise(F.col(first)).alias(first), *spec.names[1:])
+    rows = parsed.select(*keep, guard.otherwise(F.col(first)).alias(first), *spec.names[1:])
+    path = fresh_dir(parsed.sparkSession, "checked")
+    strict_write(lambda: rows.write.partitionBy(*partition_by).parquet(path))
+    return parsed.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def strict_write(write) -> None:

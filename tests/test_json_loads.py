@@ -8,7 +8,7 @@ import json
 import pytest
 
 from encore.plans import staging
-from encore.session import fresh_namespace
+from encore.session import fresh_namespace, session_conf
 from encore.sources.jsonload import LoadError
 
 from rows import event, files_frame, line, lines_frame, song
@@ -128,6 +128,43 @@ def test_resume_after_stops_equals_one_run(spark):
         (f"log_data/f{f:02d}.json", i) for f in range(12) for i in range(3))
 
 
+def test_resume_needs_nothing_from_a_killed_attempt_and_takes_later_files(spark):
+    def landed(*files):
+        return spark.createDataFrame([(f, i + 1, line(itemInSession=i)) for f in files for i in range(3)],
+                                     "file string, line_no int, body string")
+
+    namespace = fresh_namespace(spark, "resume_killed")
+    with pytest.raises(LoadError):  # stopped while the first lines were being checked
+        staging.resume_load(spark, landed("a").union(spark.createDataFrame([("a", 4, "{")], landed("a").schema)), namespace)
+    assert staging.resume_load(spark, landed("a"), namespace).count() == 3
+    # Stopped between a file's data and its ledger entry: the data is there, the entry is not.
+    spark.table(f"{namespace}.staging_events_by_file").drop("file").selectExpr("*", "'b' AS file").write.insertInto(
+        f"{namespace}.staging_events_by_file")
+    done = staging.resume_load(spark, landed("a", "b", "c"), namespace)
+    assert sorted(r["file"] for r in done.collect()) == ["a"] * 3 + ["b"] * 3 + ["c"] * 3
+    assert sorted(tuple(r) for r in spark.table(f"{namespace}.loaded_files").collect()) == [("a", 3), ("b", 3), ("c", 3)]
+
+
+def test_quarantine_keeps_each_bad_line_as_it_came(spark):
+    namespace = fresh_namespace(spark, "quarantined")
+    view = staging.quarantine_events(spark, lines_frame(spark, [line(), "{", "  ", line(method="DELETE")]), namespace)
+    assert "body" not in view.columns and view.count() == 3
+    bad = {r["line_no"]: r for r in spark.table(f"{namespace}.quarantine_events").collect()}
+    assert {n: r["body"] for n, r in bad.items()} == {2: "{", 4: line(method="DELETE")}
+    assert all(r["file"] and r["reason"] for r in bad.values())
+
+
+def test_failed_load_leaves_a_filled_table_unchanged_under_early_task_commits(spark):
+    namespace = fresh_namespace(spark, "early_commit")
+    staging.load_events_strict(spark, lines_frame(spark, [line()]), namespace)
+    rows = lines_frame(spark, [line()] * 20 + [line(method="DELETE")]).repartition(8)
+    with session_conf(spark, "mapreduce.fileoutputcommitter.algorithm.version", "2"):
+        with pytest.raises(LoadError):
+            staging.load_events_strict(spark, rows, namespace)
+    spark.catalog.refreshTable(f"{namespace}.staging_events")
+    assert spark.table(f"{namespace}.staging_events").count() == 1
+
+
 def test_paths_file_rules(spark):
     from encore.sources.jsonload import parse_json_rows
     from encore.tables import TableSpec

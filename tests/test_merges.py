@@ -68,6 +68,8 @@ def test_song_files_win_over_catalog(spark):
     once = merges.upsert_songs(spark, table, files, namespace).collect()
     twice = merges.upsert_songs(spark, table, files, namespace).collect()
     assert multiset(once) == multiset(twice)
+    assert [(r["file"], r["body"]) for r in spark.table(f"{namespace}.quarantine_songs").collect()] == [
+        (files.where("body = '{broken'").first()["file"], "{broken")]
     got = {r["song_id"]: (r["title"], r["source"]) for r in once}
     # TR0001 sorts after TR0000, so "New B" wins.
     assert got == {"SO1": ("New B", "file"), "SO2": ("Keep", "catalog"), "SO3": ("Fresh", "file")}
