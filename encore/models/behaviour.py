@@ -143,10 +143,10 @@ def churn_scores(events: DataFrame) -> DataFrame:
     rows = events.where(has_user("userid")).withColumn("uid", user_id_int("userid"))
     churned = (rows.where(F.col("page") == CANCEL_PAGE).groupBy("uid")
                .agg(F.min("ts").alias("churned_at")))
-    before = (rows.join(churned, "uid", "left")
+    before = (salted_join(rows, churned.withColumnRenamed("uid", "left_user"), ["uid"], ["left_user"])
               .where(F.col("churned_at").isNull() | (F.col("ts") < F.col("churned_at")))
               .where(~F.col("page").isin(CANCEL_PAGE, "Cancel")))
-    feats = user_features(before.drop("uid", "churned_at"))
+    feats = user_features(before.drop("uid", "left_user", "churned_at"))
     labelled = feats.join(churned.select(F.col("uid").alias("user_id"), F.lit(1.0).alias("label")),
                           "user_id", "left").fillna(0.0, subset=["label"])
     scores, auc = _fit_scores(labelled, None)
@@ -171,12 +171,13 @@ def upgrade_scores(events: DataFrame) -> DataFrame:
     """
     rows = events.where(has_user("userid")).withColumn("uid", user_id_int("userid"))
     first_free = rows.where(F.col("level") == "free").groupBy("uid").agg(F.min("ts").alias("free_from"))
-    upgraded = (rows.join(first_free, "uid").where((F.col("level") == "paid")
-                                                   & (F.col("ts") > F.col("free_from")))
+    upgraded = (salted_join(rows, first_free.withColumnRenamed("uid", "free_user"), ["uid"], ["free_user"], how="inner")
+                .where((F.col("level") == "paid") & (F.col("ts") > F.col("free_from")))
                 .groupBy("uid").agg(F.min("ts").alias("upgraded_at")))
-    free_rows = (rows.where(F.col("level") == "free").join(upgraded, "uid", "left")
+    free_rows = (salted_join(rows.where(F.col("level") == "free"), upgraded.withColumnRenamed("uid", "paid_user"),
+                             ["uid"], ["paid_user"])
                  .where(F.col("upgraded_at").isNull() | (F.col("ts") < F.col("upgraded_at"))))
-    feats = user_features(free_rows.drop("uid", "upgraded_at"))
+    feats = user_features(free_rows.drop("uid", "paid_user", "upgraded_at"))
     labelled = feats.join(upgraded.select(F.col("uid").alias("user_id"), F.lit(1.0).alias("label")),
                           "user_id", "left").fillna(0.0, subset=["label"])
     scores, auc = _fit_scores(labelled, None)

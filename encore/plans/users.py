@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from encore.functions.text import CANCEL_PAGE, PLAY_PAGE, has_user, user_id_int
 from encore.functions.timeparts import MS_PER_DAY, utc_date
 from encore.operators.ordered import ffill_within, lag_within, position_within
+from encore.operators.skew import salted_join
 from encore.session import work_root
 from encore.sources.tables import listen_events
 
@@ -86,7 +87,8 @@ def free_to_paid_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
                 .where((F.col("level") == "paid") & (F.col("prev") == "free"))
                 .groupBy("user_id").agg(F.min("valid_from").alias("upgraded_at")))
     rows = _user_rows(events).select(F.col("uid").alias("user_id"), "ts", "page")
-    joined = rows.join(upgrades, "user_id")
+    joined = salted_join(rows, upgrades.withColumnRenamed("user_id", "upgraded_user"), ["user_id"],
+                         ["upgraded_user"], how="inner")
     return joined.groupBy("user_id", "upgraded_at").agg(
         F.sum(F.when((F.col("page") == PLAY_PAGE) & (F.col("ts") < F.col("upgraded_at")), 1)
               .otherwise(0)).cast("bigint").alias("plays_before"),
@@ -113,7 +115,8 @@ def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
     churn = (rows.where(F.col("page") == CANCEL_PAGE).groupBy("uid")
              .agg(F.min(F.struct("ts", "level")).alias("c"))
              .select("uid", F.col("c.ts").alias("churned_at"), F.col("c.level").alias("level")))
-    before = (rows.join(churn, "uid").where(F.col("ts") < F.col("churned_at"))
+    left_at = churn.select(F.col("uid").alias("left_user"), "churned_at")
+    before = (salted_join(rows, left_at, ["uid"], ["left_user"], how="inner").where(F.col("ts") < F.col("churned_at"))
               .select("uid", "sessionid", utc_date("ts").alias("day"),
                       (F.col("page") == PLAY_PAGE).cast("int").alias("play")))
     activity = before.groupBy("uid").agg(
