@@ -33,7 +33,7 @@ def unescaped(text: Column) -> Column:
 
 
 def _header(role: Column) -> Column:
-    """The header line. In a role, backslashes, colons and line ends are written as \\, \c and \n."""
+    r"""The header line. In a role, backslashes, colons and line ends are written as \\, \c and \n."""
     plain = F.replace(F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit(":"), F.lit("\\c")), F.lit("\n"), F.lit("\\n"))
     return F.concat(F.lit(HEADER), F.replace(plain, F.lit("#"), F.lit("\\h")), F.lit(":\n"))
 
