@@ -1,9 +1,9 @@
 """Quality rules for documents: text statistics and lines that many documents of a host share.
 
 Menus, cookie notices and other boilerplate repeat across the documents of one
-host. Every line is normalised and hashed; a line that occurs in more distinct
-documents of its host than allowed is removed, and a document that loses most of
-its text that way is rejected. All steps are built-in column functions.
+host. Every line is normalised and hashed; a line that occurs in a larger share of
+its host's distinct documents than allowed is removed, and a document that loses
+most of its text that way is rejected. All steps are built-in column functions.
 
 The text is read once. What later steps need of it, a few numbers and one hash
 per line, goes to a work table, so only those are shuffled.
@@ -93,12 +93,12 @@ def with_text_statistics(docs: DataFrame, text: str) -> DataFrame:
 
 
 def line_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
-               max_documents: int = 100, min_left: float = 0.5, min_words: int = 20,
-               max_repeated: int = 30) -> DataFrame:
+               max_share: float = 0.01, max_documents: int = 4, min_left: float = 0.5,
+               min_words: int = 20, max_repeated: int = 30) -> DataFrame:
     """One row per document: its statistics, its boilerplate lines, and whether it is kept.
 
-    A line is removed if more than ``max_documents`` distinct documents of the
-    same host hold it. ``kept`` is false if the text has fewer than
+    A line is removed if more than ``max_share`` of its host's distinct documents
+    hold it, and more than ``max_documents`` of them. ``kept`` is false if the text has fewer than
     ``min_words`` words, if over ``max_repeated`` percent of them lie in repeated
     windows (both ``base_failed``), or if less than ``min_left`` of its
     characters remain. ``removed_lines`` holds hashes for :func:`without_lines`.
@@ -112,14 +112,21 @@ def line_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     lines = F.transform(
         F.filter(F.split(normalised(F.col("text")), "\n"), lambda line: line.rlike(WORD)),
         lambda line: F.struct(_line_hash(line, host).alias("line"), F.length(line).alias("chars")))
-    base = saved(with_text_statistics(rows.withColumn("lines", lines), "text").drop("text", "host")
+    base = saved(with_text_statistics(rows.withColumn("lines", lines), "text")
+                 .withColumn("host", F.xxhash64("host")).drop("text")
                  .withColumn("row", F.monotonically_increasing_id()), "lines")
 
-    each = base.select("row", "doc_id", F.explode("lines").alias("at")).select("row", "doc_id", "at.*")
+    each = base.select("row", "doc_id", "host", F.explode("lines").alias("at")).select("row", "doc_id", "host", "at.*")
     document = F.when(F.col("doc_id").isNull(), F.col("row")).otherwise(F.xxhash64("doc_id"))
-    common = (each.select("line", document.alias("document")).distinct()
-              .groupBy("line").agg(F.count(F.lit(1)).alias("documents"))
-              .where(F.col("documents") > max_documents).select("line"))
+    # In a smaller host, every line in more than max_documents documents exceeds the share too.
+    large = (base.select("host", document.alias("document")).distinct()
+             .groupBy("host").agg((max_share * F.count(F.lit(1))).alias("allowed"))
+             .where(F.col("allowed") > max_documents))
+    common = (each.select("line", "host", document.alias("document")).distinct()
+              .groupBy("line", "host").agg(F.count(F.lit(1)).alias("documents"))
+              .where(F.col("documents") > max_documents)
+              .join(saved(large, "hosts"), "host", "left")
+              .where(F.col("documents") > F.coalesce("allowed", F.lit(0.0))).select("line"))
     removed = (each.join(saved(common, "common"), "line").groupBy("row")
                .agg(F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines")))
 

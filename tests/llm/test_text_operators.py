@@ -58,6 +58,15 @@ def test_lines_of_many_documents_are_removed(spark):
     assert left == {i: text(i, 40) for i in range(6)}
 
 
+def test_shared_lines_are_judged_by_the_size_of_their_host(spark):
+    notice = "All rights reserved by the owners of this site"
+    own = lambda i: text(i, 40).translate(str.maketrans("0123456789", "abcdefghij"))  # numbers do not tell lines apart
+    rows = [(i, f"{notice}\n{own(i)}", "small") for i in range(8)]
+    rows += [(100 + i, f"{notice}\n{own(i)}" if i < 8 else own(i), "large") for i in range(900)]
+    rules = lines.line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in rules.where("removed_chars > 0").collect()} == set(range(8))
+
+
 def test_benchmark_windows_equal_a_plain_search(spark):
     items = [(1, text(50, 25)), (2, text(51, 10)), (3, "Only three words"), (4, ""), (5, None), (6, text(50, 25))]
     rows = ODD + [(30, text(1, 9) + " " + text(50, 25)[40:] + " end"), (31, text(51, 10).upper() + "!"), (32, text(51, 9)),
