@@ -195,9 +195,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sketch = frequency_sketch(docs, "text", SPACED_WORDS, [width])
     sized = saved(_documents(docs, width, percent, sketch), "sets")
 
-    # Equal sets become one node, named by its smallest id.
+    # Equal sets become one node, named by its smallest id; rows without an id name none.
     nodes = saved(sized.where("n > 0").groupBy("digest", "n")
-                  .agg(F.min(F.struct("doc_id", "prefix", "bits")).alias("first"))
+                  .agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "prefix", "bits"))).alias("first"))
                   .select("digest", "n", F.col("first.doc_id").alias("node"), "first.prefix", "first.bits"),
                   "nodes")
     below = Window.partitionBy("token")

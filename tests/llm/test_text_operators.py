@@ -104,6 +104,13 @@ def test_near_duplicate_groups_equal_a_comparison_of_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_a_copy_without_an_id_leaves_its_group_linked(spark):
+    base = text(70, 200)
+    rows = [(4, base), (None, base), (7, base), (9, base + " end"), (None, text(8, 60))]
+    got = jaccard.near_duplicates(frame(spark, rows)).collect()
+    assert sorted((r.doc_id or -1, r.component_id or -1) for r in got) == [(-1, -1), (-1, 4), (4, 4), (7, 4), (9, 4)]
+
+
 def test_language_of_held_out_texts(spark):
     words = {"en": "the and of with house river", "fr": "le et de avec maison rivière", "de": "der und von mit haus fluss"}
     rows = [(i, " ".join(w.split()[(i + k * k) % 6] for k in range(12)), lang) for i in range(90) for lang, w in words.items()]
