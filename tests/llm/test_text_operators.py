@@ -197,6 +197,25 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
                    "a/b/c/d/y": ("Apache-2.0", "folder"), "a/b/z": ("GPL-3.0", "file"), "e/w": (None, None), None: (None, None)}
 
 
+def test_licence_texts_headers_and_tags_name_their_own_variant(spark):
+    known = {license: t for license, _, _, t in licenses.templates()}  # whole texts come last
+    rows = [(f"{i}/LICENSE", f"Copyright 2020 Jane Doe\n\n{known[i]}", i) for i in licenses.TEXTS]
+    header = next(t for i, _, _, t in licenses.HEADERS if i == "LGPL-2.1" and "WARRANTY" in t).split()
+    lines_of = lambda mark: "\n".join(f"{mark} {' '.join(header[i:i + 9])}" for i in range(0, len(header), 9))
+    one_line = {
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "BSD-3-Clause",
+        " ".join(known["ISC"].split("\n\n")[0].split()): "ISC", " ".join(known["MIT"].split("\n\n")[0].split()): "MIT",
+        "MIT License": "MIT", "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: MIT OR Apache-2.0": "MIT OR Apache-2.0",
+        "GNU General Public License, version 2": "GPL-2.0", "Creative Commons Attribution-ShareAlike 4.0": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY-NC 3.0.": None,
+        "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\nmore": "AGPL-3.0",
+        "Released under the MIT License. Then other words follow on the same line.": "MIT",
+        f"{lines_of('#')}\nimport os": "LGPL-2.1", f"/*\n{lines_of(' *')}\n */\nint x;": "LGPL-2.1"}
+    rows += [(f"line{i}/x", t, license) for i, (t, license) in enumerate(one_line.items())]
+    got = licenses.file_licenses(spark.createDataFrame(rows, "path string, text string, wanted string"), keep=["wanted"]).collect()
+    assert {r.path: r.license for r in got} == {r.path: r.wanted for r in got}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = frame(spark, []).limit(0)
     items = spark.createDataFrame([(1, text(1, 20))], "item_id long, text string")
