@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +62,17 @@ def frequency_sketch(docs: DataFrame, text: str, rule: WordRule, widths: list[in
     return sketch
 
 
+def slices(texts: pa.Array, most_bytes: int = 1 << 22) -> Iterator[pa.Array]:
+    """Cut an Arrow text column, between texts, into parts of about ``most_bytes``, so memory follows the longest text."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = np.cumsum(sizes) // most_bytes
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for start, end in zip(edges, edges[1:]):
+        if end > start:
+            # Copied, because some text kernels go wrong on a slice that was cast to another width.
+            yield pa.concat_arrays([texts.slice(start, end - start)])
+
+
 def slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 

@@ -63,6 +63,8 @@ def _rule(separators: list[int], lower: bool) -> WordRule:
 _SPACES = [0x20, *range(0x09, 0x0E)]
 #: Runs of anything but ASCII white space, A-Z lower-cased.
 SPACED_WORDS = _rule(_SPACES, lower=True)
+#: The same, with capitals kept apart.
+CASED_WORDS = _rule(_SPACES, lower=False)
 #: Runs of ASCII letters, digits and all characters beyond ASCII, A-Z lower-cased.
 PLAIN_WORDS = _rule([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)], lower=True)
 
