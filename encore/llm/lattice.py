@@ -305,7 +305,8 @@ def score_texts(docs: DataFrame, training: Column, pieces: Pieces, id_column: st
                 known = np.append(hashes, np.uint64(0))[at] == distinct
                 at = np.where(known & (at < len(hashes)), at, len(hashes))[inverse]
                 rare = at == len(hashes)
-                sums = [np.bincount(words.owner(), weights=values[at, k], minlength=words.texts) for k in range(3)]
+                # Without any words, the sums would be whole numbers.
+                sums = [np.bincount(words.owner(), weights=values[at, k], minlength=words.texts).astype(np.float64) for k in range(3)]
                 offsets = np.concatenate([[0], np.cumsum(rare)])[words.first]
                 part = slice(words.row, words.row + words.texts)
                 yield pa.RecordBatch.from_arrays(
