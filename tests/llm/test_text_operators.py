@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,28 @@ def test_near_duplicate_groups_equal_a_comparison_of_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_unlinked_documents_of_one_template_meet_in_few_pieces(spark, monkeypatch):
+    """Documents from one template that share 79 % of their n-grams, a few pairs of them more; pieces are kept small."""
+    monkeypatch.setattr(jaccard, "_PIECE", 20_000)
+    base = text(70, 180)
+    own = {i: base + "".join(f" own{i // 2 if i < 12 else i}n{k}" for k in range(24)) + f" end{i}" for i in range(800)}
+    got = {r.doc_id: r.component_id for r in jaccard.near_duplicates(frame(spark, list(own.items()))).collect()}
+    assert got == {i: i - i % 2 if i < 12 else i for i in own}
+
+
+@pytest.mark.parametrize("percent", [60, 85])
+def test_prefix_tree_finds_what_a_comparison_of_all_sets_finds(percent):
+    rng = np.random.default_rng(percent)
+    base = rng.choice(400, 150, replace=False)
+    sets = {tuple(sorted(set(rng.choice(base, rng.integers(1, 150), replace=False)) | set(rng.integers(0, 400, rng.integers(0, 12)))))
+            for _ in range(80)} | {tuple(range(64)), tuple(range(32)), tuple(range(65)), (3,)}
+    paths = [np.array(s, dtype=np.int64) for s in sorted(sets)]
+    tree, among = jaccard.PrefixTree(paths, 399), np.arange(0, len(paths), 2)
+    for path in paths:
+        alike = [i for i in among if 100 * len(set(path) & set(paths[i])) >= percent * len(set(path) | set(paths[i]))]
+        assert sorted(tree.similar(path, among, percent)) == alike
+
+
 def test_a_copy_without_an_id_leaves_its_group_linked(spark):
     base = text(70, 200)
     rows = [(4, base), (None, base), (7, base), (9, base + " end"), (None, text(8, 60))]
