@@ -4,12 +4,12 @@ Three kinds of passages of a file can name its licence: a whole licence file, th
 header block, and a single line or sentence. Their words, weighted by TF-IDF, are
 compared with whole licence texts, usual headers and one-line notices. Variants
 of a licence share most words, so a template also lists words that a passage must
-have and words that it must not have. An SPDX tag is taken as it is written. A
+have and words that it may not use more often than the template does. An SPDX tag is taken as it is written. A
 file that names no licence takes that of the nearest folder above it that has a
 licence file. All steps are built-in column functions and joins.
 
-A passage needs all required words of a template, so one pattern made of a
-required word of each finds all candidates. Equal passages are compared once.
+A passage needs all required words of a template, so it is joined to the templates
+on the rarest of them. Equal passages are compared once.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.shared import saved
+from encore.session import shuffle_partitions
 
 #: (SPDX identifier, required words, excluded words, text). The first required word should be rare in other texts.
 Template = tuple[str, str, str, str]
@@ -91,7 +92,6 @@ TEXTS = {
 }
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
 SPDX = r"(?i)SPDX-License-Identifier:[ \t]*([a-z0-9.+()-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[a-z0-9.+()-]+)*)"
-OPENING = 2000  # characters of a passage in which excluded words count; long texts name other licences further down
 
 
 def templates() -> list[Template]:
@@ -142,10 +142,13 @@ def passage_licenses(passages: DataFrame, known: list[Template], least: float =
            .agg((F.log((1.0 + len(known)) / (1 + F.count(F.lit(1)))) + 1).alias("idf")))
     # The templates are constants, so their vectors are small enough to send to every task.
     vectors = saved(_weights(rules, idf, most).select(F.col("id").alias("template"), "term", F.col("weight").alias("other")), "templates")
-    split = passages.select("id", terms(F.col("passage")).alias("terms"), terms(F.substring("passage", 1, OPENING)).alias("opening"))
-    fitting = (split.join(F.broadcast(rules.select(F.col("id").alias("template"), "license", "needs", "lacks")),
-                          (F.size(F.array_except("needs", "terms")) == 0) & ~F.arrays_overlap("lacks", "opening"))
-               .select("id", "template", "license"))
+    uses = lambda words: F.size(F.filter(words, lambda word: F.array_contains("lacks", word)))
+    tests = rules.select(F.col("id").alias("template"), "license", "needs", "lacks", uses("terms").alias("most_uses"), F.col("needs")[0].alias("rare"))
+    rare = F.array(*[F.lit(word) for word in sorted({needs.split()[0] for _, needs, _, _ in known})])
+    split = (passages.repartition(shuffle_partitions(spark), "id").select("id", terms(F.col("passage")).alias("terms")))
+    fitting = saved(split.withColumn("rare", F.explode(F.array_intersect("terms", rare))).join(F.broadcast(tests), "rare")
+                    .where(F.size(F.array_except("needs", "terms")) == 0).where(uses("terms") <= F.col("most_uses"))
+                    .select("id", "template", "license"), "fitting")
     return (_weights(split.join(fitting.select("id").distinct(), "id", "left_semi"), F.broadcast(idf), most)
             .join(F.broadcast(vectors), "term")
             .groupBy("id", "template").agg(F.round(F.sum(F.col("weight") * F.col("other")), 9).alias("similarity"))
