@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.llm.shared import saved
 from encore.llm.thresholds import KEY_BITS, hash_key
 from encore.llm.wordhash import PLAIN_WORDS, Words, blocks
 
@@ -74,13 +75,14 @@ def _letters(words: Words) -> np.ndarray:
 
 
 def fit(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", id_column: str = "doc_id",
-        documents: int = 5000, vocabulary: int = 1 << 17) -> LanguageModel:
+        documents: int = 5000, vocabulary: int = 1 << 14) -> LanguageModel:
     """Learn word and n-gram frequencies from labelled documents.
 
     At most about ``documents`` texts per language are read, picked by a hash of
-    their id and text, and the ``vocabulary`` most frequent words and n-grams
-    are kept, so the model's size does not depend on the input. Rows without a
-    language or text teach nothing.
+    their id and text. Of each language, the ``vocabulary`` most frequent words
+    are kept, and as many n-grams of each length, so that the model's size does
+    not depend on the input and no language takes the place of another. Rows
+    without a language or text teach nothing; repeated rows count again.
     """
     rows = docs.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"),
                        hash_key(id_column, text_column).alias("key")).where("lang IS NOT NULL AND text IS NOT NULL")
@@ -107,16 +109,21 @@ def fit(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", i
                             [pa.array(np.full(len(n), kind)), pa.array(distinct.view(np.int64)),
                              pa.array(np.full(len(n), k, np.int64)), pa.array(n)], ["kind", "hash", "lang", "n"])
 
-    counts = (sample.mapInArrow(count, "kind long, hash long, lang long, n long")
-              .groupBy("kind", "hash").agg(F.sum("n").alias("n"), *[
-                  F.sum(F.when(F.col("lang") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(len(languages))])
-              .where("n > 1").orderBy(F.desc("n"), "hash").limit(vocabulary).toPandas())
+    used = saved(sample.mapInArrow(count, "kind long, hash long, lang long, n long")
+                 .groupBy("kind", "hash", "lang").agg(F.sum("n").alias("n")), "frequencies")
+    frequent = (used.withColumn("place", F.row_number().over(Window.partitionBy("kind", "lang").orderBy(F.desc("n"), "hash")))
+                .where(F.col("place") <= vocabulary).select("kind", "hash").distinct())
+    counts = (used.join(frequent, ["kind", "hash"]).groupBy("kind", "hash").agg(F.sum("n").alias("n"), *[
+        F.sum(F.when(F.col("lang") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(len(languages))])
+        .where("n > 1").toPandas())
     hashes, scores = {}, {}
     for kind in (_WORDS, *GRAMS):
         own = counts[counts["kind"] == kind]
         own = own.assign(hash=own["hash"].to_numpy(np.int64).view(np.uint64)).sort_values("hash")
-        n = own[[f"n{i}" for i in range(len(languages))]].to_numpy(np.float64) + 0.5
-        hashes[kind], scores[kind] = own["hash"].to_numpy(np.uint64), np.log(n / n.sum(axis=0))
+        n = own[[f"n{i}" for i in range(len(languages))]].to_numpy(np.float64)
+        total = np.maximum(n.sum(axis=0), 1)
+        # What a language lacks is equally unlikely in all of them, however few texts a language has.
+        hashes[kind], scores[kind] = own["hash"].to_numpy(np.uint64), np.log(n / total + 0.5 / total.max())
     return LanguageModel(languages, hashes, scores)
 
 
@@ -146,6 +153,7 @@ def identify(model: LanguageModel) -> Callable[[Column | str], Column]:
     ``score`` is the language's share of the likelihood, 0 to 1. A NULL text or
     one without a letter is 'und' with score 0, and so is every text if the model
     has learned no language. If languages tie, the first by name is given.
+    Texts are judged whole, whatever their length, and equal texts alike.
     """
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
