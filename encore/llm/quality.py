@@ -66,16 +66,19 @@ def target_texts(docs: DataFrame, labels: DataFrame, documents: int = 20_000) ->
 
 
 def importance_sample(docs: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      group_column: str = "lang", lost: float = 0.01, temperature: float = 0.02) -> DataFrame:
+                      group_column: str = "lang", budget: int | None = None, lost: float = 0.01, seed: int = 0) -> DataFrame:
     """Sample the documents that resemble the ``target`` texts: (id, weight, selected), one row per document.
 
     ``weight`` is the log ratio of the two models per square root of n-grams,
     relative to a typical target text of the same group, so long texts and
     frequent languages have no head start; of words and word pairs, the lower
-    weight counts. Half of the target texts make the model. The others show how
-    unseen good texts are weighted: as many documents are drawn as have the
-    weight of all but the lowest share ``lost`` of them. A lower ``temperature``
-    brings the draw closer to a plain top-k.
+    weight counts. Standard Gumbel noise on the weights makes the ``budget``
+    highest ones a sample without replacement in proportion to exp(weight);
+    another ``seed`` draws another one.
+
+    Half of the target texts make the model. The others show how unseen good texts
+    are weighted: without a ``budget``, as many documents are drawn as have the
+    weight of all but the lowest share ``lost`` of them.
 
     NULL and blank texts have no weight and are never selected. Rows that agree
     in id and text share their fate. A group without target texts is measured
@@ -101,17 +104,17 @@ def importance_sample(docs: DataFrame, target: DataFrame, id_column: str = "doc_
     least = relative(unseen).agg(F.percentile(weight, F.lit(lost))).first()[0]
 
     scored = docs.select(F.col(id_column).alias("id"), F.col(group_column).alias("grp"),
-                         hash_key(id_column, text_column).alias("hash"), weigh(text_column).alias("w"))
+                         hash_key(id_column, text_column, F.lit(seed)).alias("hash"), weigh(text_column).alias("w"))
     uniform = (F.col("hash") + 0.5) / F.lit(float(1 << KEY_BITS))
-    noisy = F.col("weight") / temperature - F.log(-F.log(uniform))
+    noisy = F.col("weight") - F.log(-F.log(uniform))
     rows = saved(relative(scored.select("id", "grp", "hash", "w.*")).withColumn("weight", weight)
                  .withColumn("key", ((F.lit(float(1 << 30)) - noisy) * _SCALE).cast("long"))
                  .select("id", "weight", "key"), "weights")
 
-    k = rows.where(F.col("weight") >= (least if least is not None else float("-inf"))).count()
-    budget = docs.sparkSession.range(1).select(F.lit(0).alias("group"), F.lit(float(k)).alias("budget"))
+    k = budget if budget is not None else rows.where(F.col("weight") >= (least if least is not None else float("-inf"))).count()
+    goal = docs.sparkSession.range(1).select(F.lit(0).alias("group"), F.lit(float(k)).alias("budget"))
     drawn = rows.where("weight IS NOT NULL").select(F.lit(0).alias("group"), "key", F.lit(1).alias("size"))
-    cut = thresholds(drawn, budget).first()["threshold"]
+    cut = thresholds(drawn, goal).first()["threshold"]
     return rows.select("id", "weight", F.coalesce(F.col("key") < cut, F.lit(False)).alias("selected"))
 
 
