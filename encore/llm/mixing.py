@@ -62,7 +62,10 @@ def mixture(sized: DataFrame, weights=repeating_weights, most: int = 3) -> DataF
 
 
 def with_size(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Add ``size``, the number of words, and ``key``, a hash of id and text. NULL has no words."""
+    """Add ``size``, the number of words, and ``key``, a hash of id and text. NULL has no words.
+
+    Columns that had these names before are replaced.
+    """
     return docs.withColumns({"size": F.coalesce(F.size(words(F.col(text_column))), F.lit(0)).cast("long"),
                              "key": hash_key(id_column, text_column)})
 
@@ -70,12 +73,14 @@ def with_size(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
 def mixed(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """``sized`` with its source's ``source_size`` and ``target``, and how many ``copies`` the mix takes.
 
-    Rows that agree in id and text are taken or left together.
+    Rows that agree in id and text are taken or left together. An empty table
+    gives an empty mix. Columns that had these three names before are replaced.
     """
-    plan = plan.withColumnRenamed("source", "_source")
-    return (sized.join(plan, F.expr("source <=> _source"))
-            .withColumn("copies", F.col("repeats") + (F.col("key") < F.col("threshold")).cast("long"))
-            .drop("_source", "repeats", "threshold"))
+    plan = plan.select(F.struct("*").alias("_plan"))
+    return (sized.join(plan, F.expr("source <=> _plan.source"))
+            .withColumns({"source_size": F.col("_plan.source_size"), "target": F.col("_plan.target"),
+                          "copies": F.col("_plan.repeats") + (F.col("key") < F.col("_plan.threshold")).cast("long")})
+            .drop("_plan"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -154,6 +154,31 @@ def test_quality_sample_prefers_texts_like_the_target(spark):
     assert sum(sample[i] for i, _ in good[200:]) >= 90 and not any(sample[i] for i, _ in junk)
 
 
+def test_quality_draw_follows_the_weights_and_is_no_plain_ranking(spark):
+    docs = frame(spark, [(i, text(i, 80 if i % 3 else 40) + " $$$" * (i % 4)) for i in range(300)])
+    target, drawn, top = docs.where("doc_id % 4 = 0"), Counter(), None
+    for seed in range(6):
+        rows = quality.importance_sample(docs, target, budget=120, seed=seed).collect()
+        weight = {r.id: r.weight for r in rows}
+        ranked = sorted(weight, key=weight.get, reverse=True)
+        chosen = {r.id for r in rows if r.selected}
+        assert len(chosen) == 120 and chosen != set(ranked[:120])
+        drawn.update(chosen)
+    thirds = [sum(drawn[i] for i in ranked[k:k + 100]) for k in (0, 100, 200)]
+    assert thirds[0] > thirds[1] > thirds[2]
+
+
+def test_a_rare_language_keeps_its_words_beside_a_frequent_one(spark):
+    """Words are made up: the frequent language has 400 of them, the rare one 40, and the model room for 60 of each."""
+    say = lambda mark, n, i: " ".join(f"{mark}{'abcdefghijklmnopqrst'[w % 20]}{'aeiou'[w // 20 % 5]}{'lmnr'[w // 100]}" for w in
+                                      ((i * 37 + k * k * 11) % n for k in range(25)))
+    rows = [(i, say("ko", 400, i), "frequent") for i in range(1500)] + [(5000 + i, say("ok", 40, i), "rare") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    find = language.identify(language.fit(docs.where("doc_id % 4 > 0"), vocabulary=60))
+    got = docs.where("doc_id % 4 = 0").select("lang", find("text").alias("f")).collect()
+    assert all(r.lang == r.f.lang for r in got)
+
+
 @pytest.mark.parametrize("budget", [0, 1, 499, 5000, 10 ** 9])
 def test_thresholds_meet_budgets(spark, budget):
     rows = spark.range(1000).select(F.when(F.col("id") % 3 > 0, F.lit("a")).alias("group"), thresholds.hash_key("id").alias("key"),
@@ -233,8 +258,9 @@ def test_licence_texts_headers_and_tags_name_their_own_variant(spark):
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY-NC 3.0.": None,
         "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\nmore": "AGPL-3.0",
         "Released under the MIT License. Then other words follow on the same line.": "MIT",
+        "Copyright owners:\n" + "".join(f"Jane Doe the {i}th\n" for i in range(300)) + "\n" + known["BSD-3-Clause"]: "BSD-3-Clause",
         f"{lines_of('#')}\nimport os": "LGPL-2.1", f"/*\n{lines_of(' *')}\n */\nint x;": "LGPL-2.1"}
-    rows += [(f"line{i}/x", t, license) for i, (t, license) in enumerate(one_line.items())]
+    rows += [(f"line{i}/{'LICENSE' if 'owners' in t else 'x'}", t, license) for i, (t, license) in enumerate(one_line.items())]
     got = licenses.file_licenses(spark.createDataFrame(rows, "path string, text string, wanted string"), keep=["wanted"]).collect()
     assert {r.path: r.license for r in got} == {r.path: r.wanted for r in got}
 
