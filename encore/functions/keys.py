@@ -70,8 +70,3 @@ def with_surrogate_key(
         (F.lit(start) + (F.col("_offset") + F.col("_pos")) * F.lit(step)).cast("bigint"),
     )
     return keyed.select(name, *[c for c in df.columns if c != name])
-
-
-def continue_keys(df: DataFrame, name: str, order_by: Sequence[str], after: int) -> DataFrame:
-    """Keys after + 1 .. after + n, for appending below an existing maximum key."""
-    return with_surrogate_key(df, name, order_by, start=after + 1)

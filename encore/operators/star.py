@@ -9,6 +9,8 @@ catalog records give identical song rows, equal play times repeat in time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,11 +103,12 @@ def match_songs(titled: DataFrame, song_rows: DataFrame) -> DataFrame:
     return salted_join(titled, songs_side, ["song", "length"], ["title", "duration"], how="left")
 
 
-def songplays_unkeyed(events: DataFrame, song_rows: DataFrame) -> DataFrame:
-    """Fact rows without their generated key."""
+def songplays_unkeyed(events: DataFrame, song_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Fact rows without their generated key, with the columns of ``events`` named in ``keep``."""
     matched = match_songs(
         titled_plays(events).select(
-            "ts", "userId", "level", "song", "length", "sessionId", "location", "userAgent"
+            "ts", "userId", "level", "song", "length", "sessionId", "location", "userAgent",
+            *[c for c in keep if c not in ("song", "length")]
         ),
         song_rows,
     )
@@ -115,7 +118,7 @@ def songplays_unkeyed(events: DataFrame, song_rows: DataFrame) -> DataFrame:
         "level", "song_id", "artist_id",
         F.col("sessionId").cast("string").alias("session_id"),
         "location",
-        F.col("userAgent").alias("user_agent"),
+        F.col("userAgent").alias("user_agent"), *keep,
     )
 
 

@@ -31,10 +31,10 @@ from encore.operators import star
 from encore.operators.quality import ConstraintViolation
 from encore.plans import staging, warehouse
 from encore.plans import star as star_sql
-from encore.session import fresh_namespace
+from encore.session import fresh_dir, fresh_namespace
 from encore.sources import jsonload
 from encore.sources.tables import (listen_events, log_lines, song_catalog, song_files,
-                                   staged_events, staged_songs)
+                                   staged_event_tables, staged_events, staged_songs)
 from encore.tables import (ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME,
                            USERS, TableSpec)
 
@@ -70,7 +70,7 @@ def _run_steps(steps: list[tuple[str, Callable[[], int]]]) -> list[tuple[str, in
 
 
 def _counted_append(df: DataFrame, namespace: str, spec: TableSpec,
-                    buckets: int = warehouse.DEFAULT_BUCKETS) -> int:
+                    buckets: int | None = None) -> int:
     """Check, append with the declared layout, and return how many rows were appended.
 
     The count is the stored table's row count after the commit minus before
@@ -78,7 +78,7 @@ def _counted_append(df: DataFrame, namespace: str, spec: TableSpec,
     """
     warehouse.create_table(df.sparkSession, namespace, spec, buckets)
     before = warehouse.read(df.sparkSession, namespace, spec.name).count()
-    jsonload.strict_write(lambda: warehouse.append(df, namespace, spec, buckets=buckets))
+    jsonload.strict_write(lambda: warehouse.append(df, namespace, spec))
     return warehouse.read(df.sparkSession, namespace, spec.name).count() - before
 
 
@@ -136,7 +136,7 @@ def etl_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_star(spark: SparkSession, events: DataFrame, catalog: DataFrame, namespace: str,
               ts_precision: str = "exact",
-              buckets: int = warehouse.DEFAULT_BUCKETS) -> list[tuple[str, int, str]]:
+              buckets: int | None = None) -> list[tuple[str, int, str]]:
     """Append users, songs, artists, time and songplays, checked before each write.
 
     Songplays are matched against the songs table as stored (so songs must
@@ -144,7 +144,7 @@ def load_star(spark: SparkSession, events: DataFrame, catalog: DataFrame, namesp
     """
     def fact() -> int:
         stored_songs = warehouse.read(spark, namespace, SONGS.name)
-        warehouse.create_table(spark, namespace, SONGPLAYS)
+        warehouse.create_table(spark, namespace, SONGPLAYS, buckets)
         first = warehouse.max_key(namespace, SONGPLAYS, spark) + 1
         rows = star.songplays(events, stored_songs, first_key=first)
         if ts_precision == "float32":
@@ -174,7 +174,7 @@ def etl_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run(spark: SparkSession, files: DataFrame, lines: DataFrame, namespace: str,
         mode: str = "replace", ts_precision: str = "exact", on_bad_input: str = "fail",
-        buckets: int = warehouse.DEFAULT_BUCKETS) -> list[tuple[str, int, str]]:
+        buckets: int | None = None) -> list[tuple[str, int, str]]:
     """Staging then star over the freshly staged tables; see the module notes on modes."""
     if mode not in ("replace", "append"):
         raise ValueError(f"unknown mode {mode!r}")
@@ -190,7 +190,7 @@ def run(spark: SparkSession, files: DataFrame, lines: DataFrame, namespace: str,
         catalog = warehouse.read(spark, target, STAGING_SONGS.name)
         steps += load_star(spark, events, catalog, target, ts_precision, buckets)
     if mode == "replace" and all(status == "ok" for _, _, status in steps):
-        warehouse.publish(spark, target, namespace, TABLE_ORDER, buckets)
+        warehouse.publish(spark, target, namespace, TABLE_ORDER)
     return steps
 
 
@@ -208,6 +208,27 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "table_name string, rows_before bigint, row_count bigint")
 
 
+def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a warehouse, set it up again, and list the tables found then, with their rows before and after.
+
+    A table that the warehouse does not declare is added before, to show that it goes too.
+    """
+    namespace = fresh_namespace(spark, "setup")
+    warehouse.set_up(spark, namespace)
+    events, catalog = staged_event_tables(spark, data_dir)
+    for spec, rows in ((STAGING_EVENTS, events), (STAGING_SONGS, catalog)):
+        warehouse.append(rows, namespace, spec, check=False)
+    load_star(spark, events, catalog, namespace)
+    spark.range(1).write.saveAsTable(f"{namespace}.undeclared")
+    before = table_counts(spark, namespace)
+    warehouse.set_up(spark, namespace)
+    found = sorted(table.name for table in spark.catalog.listTables(namespace) if not table.isTemporary)
+    after = warehouse.row_counts(spark, namespace, found)
+    return spark.createDataFrame(
+        [(name, before.get(name, 0), after[name], ",".join(warehouse.read(spark, namespace, name).columns).lower()) for name in found],
+        "table_name string, rows_before bigint, rows_after bigint, column_names string")
+
+
 def table_counts(spark: SparkSession, namespace: str) -> dict[str, int]:
     return warehouse.row_counts(spark, namespace, [s.name for s in TABLE_ORDER])
 
@@ -222,18 +243,24 @@ def etl_end_to_end(spark: SparkSession, data_dir: str, namespace: str | None = N
     return spark.createDataFrame(rows, "table_name string, row_count bigint, status string")
 
 
-def etl_rerun_append(spark: SparkSession, data_dir: str, on_bad_input: str = "fail") -> DataFrame:
+def etl_rerun_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load twice in append mode into an empty warehouse; row counts after.
 
-    Nothing is truncated between runs, so on clean input staging, users and
-    artists end at twice one run, songs and time at three times, unmatched
-    facts at three times and matched facts at seven times. A run that fails
-    a load or a check stops where it failed, exactly as a single run would.
+    The files and lines that pass every check are stored first and loaded twice.
+    Nothing is truncated between runs, so staging, users and artists end at twice
+    one run, songs and time at three times, unmatched facts at three times and
+    matched facts at seven times.
     """
     live = fresh_namespace(spark, "rerun")
-    files, lines = song_files(spark, data_dir), log_lines(spark, data_dir)
+    stored = []
+    for rows in (staging.complete_files(song_files(spark, data_dir)), staging.complete_lines(log_lines(spark, data_dir))):
+        path = fresh_dir(spark, "complete")
+        rows.write.parquet(path)
+        stored.append(spark.read.schema(rows.schema).parquet(path))
     for _ in range(2):
-        run(spark, files, lines, live, mode="append", on_bad_input=on_bad_input)
+        for name, _, status in run(spark, *stored, live, mode="append"):
+            if status != "ok":
+                raise jsonload.LoadError(f"{name} could not be loaded")
     counts = table_counts(spark, live)
     return spark.createDataFrame([(s.name, counts[s.name]) for s in TABLE_ORDER],
                                  "table_name string, row_count bigint")
@@ -303,8 +330,7 @@ def stored_sorted(spark: SparkSession, table: str, key: str) -> bool:
     return row[0] is None or bool(row[0])
 
 
-def write_star_layout(spark: SparkSession, data_dir: str,
-                      buckets: int = warehouse.DEFAULT_BUCKETS) -> DataFrame:
+def write_star_layout(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Store fact and dimensions with their declared layout and verify it from the files."""
     namespace = fresh_namespace(spark, "layout")
     events = staged_events(listen_events(spark, data_dir))
@@ -315,7 +341,7 @@ def write_star_layout(spark: SparkSession, data_dir: str,
     rows = []
     for spec in (SONGPLAYS, SONGS, USERS, ARTISTS, TIME):
         warehouse.create_table(spark, namespace, spec, buckets)
-        warehouse.append(builders[spec.name], namespace, spec, check=False, buckets=buckets)
+        warehouse.append(builders[spec.name], namespace, spec, check=False)
         name = warehouse.qualified(namespace, spec.name)
         count = spark.table(name).count()
         rows.append((spec.name, count, stored_sorted(spark, name, spec.sort_by)))

@@ -12,21 +12,26 @@ All parsing happens in one projection over the raw rows (see
 Writes go to catalog tables in a namespace in the shared work folder and are
 committed by one Spark job each; a strict load first stores its checked rows.
 
-The file-by-file resumable load keeps a ledger of loaded files next to the
-staging table; rows carry their source file, so a restart can skip every file
-already recorded and each file lands whole or not at all.
+The file-by-file resumable load keeps a ledger of loaded files next to its rows,
+so a restart skips every file already recorded and each file lands whole or not
+at all. ``load_log_folder`` and ``load_song_folder`` read raw files from storage.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.text import PLAY_PAGE
 from encore.functions.timeparts import utc_date
-from encore.session import fresh_namespace, session_conf
+from encore.session import fresh_namespace
 from encore.sources import jsonload
+from encore.sources.files import json_paths, text_lines, whole_texts
 from encore.sources.tables import log_lines, song_files
 from encore.tables import STAGING_EVENTS, STAGING_SONGS
 
@@ -115,7 +120,8 @@ def with_bad_bodies(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 
-def quarantine_events(spark: SparkSession, lines: DataFrame, namespace: str) -> DataFrame:
+def quarantine_events(spark: SparkSession, lines: DataFrame, namespace: str,
+                      paths: Sequence[str] = jsonload.EVENT_JSON_PATHS) -> DataFrame:
     """Stage good lines and set bad ones aside, from one parse of the input.
 
     The parsed lines are written once to a work table (so the two outputs
@@ -123,7 +129,7 @@ def quarantine_events(spark: SparkSession, lines: DataFrame, namespace: str) ->
     then split into ``staging_events`` and ``quarantine_events``. Returns the
     per-line view: file, line_no, loaded, reason and the 18 staged values.
     """
-    parsed = with_bad_bodies(jsonload.parse_event_lines(lines, keep=(*LINE_KEYS, "body")))
+    parsed = with_bad_bodies(jsonload.parse_event_lines(lines, paths, keep=(*LINE_KEYS, "body")))
     view = jsonload.quarantine_view(parsed, STAGING_EVENTS, (*LINE_KEYS, "body"))
     work = f"{namespace}.`events_parsed`"
     view.write.saveAsTable(work)
@@ -210,55 +216,101 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ensure_resume_tables(spark: SparkSession, namespace: str) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.staging_events_by_file "
-              f"({STAGING_EVENTS.ddl()}, file string) USING parquet PARTITIONED BY (file)")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.loaded_files "
-              "(file string, line_count bigint) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.lines_by_load (file string, line_no int, body string, reason string, "
+              f"{STAGING_EVENTS.ddl()}, load_id string) USING parquet PARTITIONED BY (load_id)")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.loaded_files (file string, line_count bigint, load_id string) USING parquet")
 
 
 def resume_load(spark: SparkSession, lines: DataFrame, namespace: str,
-                files_per_commit: int = 64, stop_after: int | None = None) -> DataFrame:
+                lines_per_commit: int = 500_000_000, stop_after: int | None = None) -> DataFrame:
     """Load log lines file by file so a stopped run can restart where it left off.
 
-    1. The lines of every file that the ``loaded_files`` ledger does not name
-       are parsed and checked in one job, which stores them in a new folder by
-       commit groups of about ``files_per_commit`` files. A bad line fails that
-       job, so nothing is loaded.
-    2. Each group is one job that overwrites exactly its own ``file=``
-       partitions of the staging table (dynamic partition overwrite), so
-       loading a file again replaces rather than doubles it. The ledger is
-       appended after the group's data commit.
-    3. A restart does the same with the files still missing from the ledger.
-       It needs nothing that an earlier attempt left behind, and files that
-       arrived since then are loaded too. Lines added to a file after it was
-       recorded are not seen.
-
-    ``stop_after`` stops after that many groups, to stand for an interrupted
-    run. Returns the staged rows with their source file.
+    Files that the ``loaded_files`` ledger does not name are loaded in slices of
+    about ``lines_per_commit`` lines. A slice writes its good and bad lines
+    together, under a load id of its own, and then its files' ledger entries in
+    one commit. Rows count only if the ledger names their load id, so a file's
+    staged lines, its bad lines and its entry appear together or not at all,
+    whatever an attempt that was stopped has left behind. Every slice reads the
+    input's lines again, so slices should be large.
+
+    Files that arrive later are loaded by the next run; lines added to a file
+    after it was recorded are not seen. ``stop_after`` stops after that many
+    slices, to stand for an interrupted run. Returns the staged rows with their
+    source file; :func:`set_aside` gives the bad lines.
     """
     _ensure_resume_tables(spark, namespace)
-    missing = lines.join(spark.table(f"{namespace}.loaded_files").select("file").distinct(), "file", "left_anti")
-    files = missing.select(F.countDistinct("file")).first()[0]
-    groups = max(1, -(-files // files_per_commit))
-    grouped = staged_lines(missing).withColumn("_group", F.pmod(F.xxhash64("file"), F.lit(groups)).cast("int"))
-    checked = jsonload.all_or_nothing(grouped, STAGING_EVENTS, "staging_events",
-                                      keep=["file", "_group"], partition_by=["_group"])
-    # One small row per commit group.
-    pending = sorted(r["_group"] for r in checked.select("_group").distinct().collect())
-    for group in pending[:stop_after]:
-        chosen = checked.where(F.col("_group") == group)
-        with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            (chosen.select(*STAGING_EVENTS.names, "file").write
-             .insertInto(f"{namespace}.staging_events_by_file", overwrite=True))
-        counts = chosen.groupBy("file").agg(F.count(F.lit(1)).alias("line_count"))
-        counts.write.insertInto(f"{namespace}.loaded_files")
-    return spark.table(f"{namespace}.staging_events_by_file").select("file", *STAGING_EVENTS.names)
-
-
-def resume_stage_events(spark: SparkSession, data_dir: str, stops: Sequence[int] = (1,)) -> DataFrame:
-    """Run the resumable load, stopping after each count of groups in ``stops``, then finish it."""
+    ledger = spark.table(f"{namespace}.loaded_files").select(F.col("file").alias("known")).distinct()
+    missing = lines.join(ledger, F.expr("file <=> known"), "left_anti")
+    slices = -(-missing.count() // lines_per_commit)
+    for k in range(slices if stop_after is None else min(slices, stop_after)):
+        load_id = uuid.uuid4().hex
+        chosen = missing.where(F.pmod(F.xxhash64("file"), F.lit(slices)) == k)
+        parsed = with_bad_bodies(jsonload.parse_event_lines(chosen, keep=(*LINE_KEYS, "body")))
+        (parsed.select(*LINE_KEYS, "body", "reason", *STAGING_EVENTS.names, F.lit(load_id).alias("load_id"))
+         .write.insertInto(f"{namespace}.lines_by_load"))
+        (chosen.groupBy("file").agg(F.count(F.lit(1)).alias("line_count")).withColumn("load_id", F.lit(load_id))
+         .coalesce(1).write.insertInto(f"{namespace}.loaded_files"))
+    return _committed(spark, namespace).where("reason IS NULL").select("file", *STAGING_EVENTS.names)
+
+
+def _committed(spark: SparkSession, namespace: str) -> DataFrame:
+    done = spark.table(f"{namespace}.loaded_files").select("load_id").distinct()
+    return spark.table(f"{namespace}.lines_by_load").join(done, "load_id", "left_semi")
+
+
+def set_aside(spark: SparkSession, namespace: str) -> DataFrame:
+    """The bad lines of a resumable load, with their reason."""
+    return _committed(spark, namespace).where("reason IS NOT NULL").select(*LINE_KEYS, "body", "reason")
+
+
+def resume_stage_events(spark: SparkSession, data_dir: str, lines_per_commit: int = 2_000, stops: Sequence[int] = (1,)) -> DataFrame:
+    """Run the resumable load, stopping after each count of slices in ``stops``, then finish it."""
     namespace = fresh_namespace(spark, "resume_events")
     lines = log_lines(spark, data_dir)
     for stop in stops:
-        resume_load(spark, lines, namespace, stop_after=stop)
+        resume_load(spark, lines, namespace, lines_per_commit, stop_after=stop)
     return resume_load(spark, lines, namespace)
+
+
+# ---------------------------------------------------------------- loads from storage
+
+
+def load_log_folder(spark: SparkSession, folder: str, paths_file: str, namespace: str) -> DataFrame:
+    """Load all log files below ``folder`` by the paths in ``paths_file``, setting bad lines aside.
+
+    Good lines go to ``namespace.staging_events``, bad ones to ``quarantine_events``.
+    A wrong number of paths fails before a log file is read. Returns the loaded
+    rows with the file they came from.
+    """
+    paths = json_paths(spark, paths_file)
+    if len(paths) != len(STAGING_EVENTS.columns):
+        raise jsonload.LoadError(f"{len(paths)} JSON paths for {len(STAGING_EVENTS.columns)} columns of staging_events")
+    lines = text_lines(spark, folder).select("file", F.lit(None).cast("int").alias("line_no"), "body")
+    view = quarantine_events(spark, lines, namespace, paths)
+    return view.where("loaded").select("file", *STAGING_EVENTS.names)
+
+
+def load_song_folder(spark: SparkSession, folder: str, namespace: str) -> DataFrame:
+    """Load all song files below ``folder``, one JSON object each, setting bad files aside.
+
+    Good files go to ``namespace.staging_songs``, bad ones to ``quarantine_songs``.
+    """
+    view = quarantine_songs(spark, whole_texts(spark, folder), namespace)
+    return view.where("loaded").select("file", *STAGING_SONGS.names)
+
+
+# ---------------------------------------------------------------- batches that pass every check
+
+
+def complete_lines(lines: DataFrame) -> DataFrame:
+    """The lines that enter every table: loadable, and if they are plays, without a missing required value."""
+    parsed = jsonload.parse_event_lines(lines, keep=(*LINE_KEYS, "body")).where("reason IS NULL")
+    needed = [F.col(c).isNotNull() for c in ("ts", "userId", "firstName", "lastName", "gender", "level", "sessionId", "location", "userAgent")]
+    plays = F.coalesce(F.col("page") == PLAY_PAGE, F.lit(False))
+    return parsed.where(~plays | reduce(and_, needed)).select(*LINE_KEYS, "body")
+
+
+def complete_files(files: DataFrame) -> DataFrame:
+    """The song files that enter every table: loadable and without a missing required value."""
+    parsed = jsonload.parse_song_files(files, keep=("file", "body")).where("reason IS NULL")
+    return parsed.dropna(subset=["song_id", "title", "artist_id", "artist_name", "year", "duration"]).select("file", "body")

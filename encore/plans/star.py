@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import quality, star
 from encore.plans import warehouse
-from encore.session import fresh_namespace
+from encore.session import fresh_namespace, work_root
 from encore.sources.tables import (listen_events, song_catalog, songplay_history,
                                    staged_event_tables, staged_events, staged_songs)
 from encore.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
@@ -323,7 +323,9 @@ def _orphans(fact_keys: DataFrame, dim_keys: DataFrame, name: str) -> DataFrame:
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose user, song, artist or time key is missing from its dimension."""
     frames = _star_frames(spark, data_dir, keyed=False)
-    fact = frames["songplays"]
+    work_root(spark)
+    # Stored once, because each dimension reads the keys and the fact is a join.
+    fact = frames["songplays"].select("user_id", "song_id", "artist_id", "start_time").checkpoint()
     pairs = [
         ("users", fact.select(F.col("user_id").alias("k")),
          frames["users"].select(F.col("user_id").cast("string").alias("k"))),

@@ -18,26 +18,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.quality import guarded, violation_from
-from encore.session import shuffle_partitions
-from encore.tables import ALL_TABLES, SPECS, TableSpec
+from encore.session import fresh_dir, made_here, shuffle_partitions
+from encore.tables import ALL_TABLES, TableSpec
 
-DEFAULT_BUCKETS = 16
 
 
 def qualified(namespace: str, table: str) -> str:
     return f"{namespace}.`{table}`"
 
 
+def _bucketing(spec: TableSpec, buckets: int) -> str:
+    if not spec.bucket_by:
+        return ""
+    sort = f" SORTED BY (`{spec.sort_by}`)" if spec.sort_by else ""
+    return f" CLUSTERED BY (`{spec.bucket_by}`){sort} INTO {buckets} BUCKETS"
+
+
+def stored_buckets(spark: SparkSession, table: str) -> int:
+    """Into how many buckets a table is cut; it keeps that number, so every write follows it."""
+    return int(_describe(spark, table, "Num Buckets") or shuffle_partitions(spark))
+
+
 def create_table(spark: SparkSession, namespace: str, spec: TableSpec,
-                 buckets: int = DEFAULT_BUCKETS, name: str | None = None) -> None:
-    """CREATE TABLE with the spec's columns and, when declared, its bucketing."""
-    layout = ""
-    if spec.bucket_by:
-        sort = f" SORTED BY (`{spec.sort_by}`)" if spec.sort_by else ""
-        layout = f" CLUSTERED BY (`{spec.bucket_by}`){sort} INTO {buckets} BUCKETS"
+                 buckets: int | None = None, name: str | None = None, location: str | None = None) -> None:
+    """CREATE TABLE with the spec's columns and, when declared, its bucketing and place.
+
+    A bucketed table gets ``buckets`` buckets, or as many as the session has shuffle partitions.
+    """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified(namespace, name or spec.name)} "
-        f"({spec.ddl()}) USING parquet{layout}"
+        f"({spec.ddl()}) USING parquet{_bucketing(spec, buckets or shuffle_partitions(spark))}" + (f" LOCATION '{location}'" if location else "")
     )
 
 
@@ -51,8 +61,7 @@ def _describe(spark: SparkSession, table: str, field: str) -> str:
     return rows[0][0] if rows else ""
 
 
-def publish(spark: SparkSession, source: str, live: str, tables: Sequence[TableSpec],
-            buckets: int = DEFAULT_BUCKETS) -> None:
+def publish(spark: SparkSession, source: str, live: str, tables: Sequence[TableSpec]) -> None:
     """Point each live table at the files of the same table in ``source`` (metadata only).
 
     Nothing is deleted: a live table this library created (external) loses
@@ -71,16 +80,13 @@ def publish(spark: SparkSession, source: str, live: str, tables: Sequence[TableS
             else:
                 aside = f"{spec.name}_replaced_{uuid.uuid4().hex[:8]}"
                 spark.sql(f"ALTER TABLE {target} RENAME TO {live}.`{aside}`")
-        layout = ""
-        if spec.bucket_by:
-            sort = f" SORTED BY (`{spec.sort_by}`)" if spec.sort_by else ""
-            layout = f" CLUSTERED BY (`{spec.bucket_by}`){sort} INTO {buckets} BUCKETS"
+        layout = _bucketing(spec, stored_buckets(spark, qualified(source, spec.name)))
         spark.sql(f"CREATE TABLE {target} ({spec.ddl()}) USING parquet{layout} "
                   f"LOCATION '{location}'")
 
 
 def reset(spark: SparkSession, namespace: str, tables: Sequence[TableSpec] = ALL_TABLES,
-          buckets: int = DEFAULT_BUCKETS) -> None:
+          buckets: int | None = None) -> None:
     """Make every table of ``namespace`` empty, with its declared columns and layout.
 
     The empty tables are created in a fresh namespace and published into
@@ -91,14 +97,41 @@ def reset(spark: SparkSession, namespace: str, tables: Sequence[TableSpec] = ALL
     fresh = fresh_namespace(spark, "reset")
     for spec in tables:
         create_table(spark, fresh, spec, buckets)
-    publish(spark, fresh, namespace, tables, buckets)
+    publish(spark, fresh, namespace, tables)
+
+
+def set_up(spark: SparkSession, namespace: str, tables: Sequence[TableSpec] = ALL_TABLES,
+           buckets: int | None = None) -> None:
+    """Drop ``namespace`` with everything in it and create the declared tables anew, empty.
+
+    A namespace that this run made goes with its files. Of any other one, only
+    catalog entries are dropped, so it may hold views and external tables; a table
+    that owns its files stops the set-up before anything is dropped, because those
+    files are not this run's to delete.
+    """
+    if spark.catalog.databaseExists(namespace):
+        if made_here(namespace):
+            spark.sql(f"DROP DATABASE {namespace} CASCADE")
+        else:
+            held = [t for t in spark.catalog.listTables(namespace) if not t.isTemporary]
+            owning = sorted(t.name for t in held if t.tableType == "MANAGED")
+            if owning:
+                raise ValueError(f"{namespace} holds tables with files of their own: {', '.join(owning)}; drop them first")
+            for table in held:
+                spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {qualified(namespace, table.name)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{fresh_dir(spark, 'warehouse')}'")
+    for spec in tables:
+        if made_here(namespace):
+            create_table(spark, namespace, spec, buckets)
+        else:  # external, so that the next set-up can drop it
+            create_table(spark, namespace, spec, buckets, location=fresh_dir(spark, spec.name))
 
 
 def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{namespace}.{table}")
 
 
-def laid_out(df: DataFrame, spec: TableSpec, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def laid_out(df: DataFrame, spec: TableSpec, buckets: int) -> DataFrame:
     """Rows arranged for the spec's layout before the write.
 
     Bucketed tables are hash-partitioned into exactly ``buckets`` partitions
@@ -116,7 +149,7 @@ def laid_out(df: DataFrame, spec: TableSpec, buckets: int = DEFAULT_BUCKETS) ->
 
 
 def append(df: DataFrame, namespace: str, spec: TableSpec, check: bool = True,
-           name: str | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+           name: str | None = None) -> None:
     """Append by column position (INSERT INTO t SELECT ...), checked first."""
     if len(df.columns) != len(spec.columns):
         raise ValueError(
@@ -125,8 +158,9 @@ def append(df: DataFrame, namespace: str, spec: TableSpec, check: bool = True,
                         for c, (n, t) in zip(df.columns, spec.columns)])
     if check:
         typed = guarded(typed, spec)
+    table = qualified(namespace, name or spec.name)
     try:
-        laid_out(typed, spec, buckets).write.insertInto(qualified(namespace, name or spec.name))
+        laid_out(typed, spec, stored_buckets(df.sparkSession, table)).write.insertInto(table)
     except Exception as error:
         violation = violation_from(error)
         if violation is None:
@@ -177,35 +211,6 @@ def row_counts(spark: SparkSession, namespace: str, names: Sequence[str]) -> dic
             for n in names}
 
 
-def spec(name: str) -> TableSpec:
-    return SPECS[name]
-
-
-def create_versioned_table(spark: SparkSession, table: str, columns_ddl: str) -> None:
-    """An external Parquet table whose contents are replaced by pointing it at a new folder."""
-    from encore.session import fresh_dir
-
-    location = fresh_dir(spark, "v0")
-    spark.createDataFrame([], columns_ddl).write.mode("overwrite").parquet(location)
-    spark.sql(f"CREATE TABLE {table} ({columns_ddl}) USING parquet LOCATION '{location}'")
-
-
-def merge_into(spark: SparkSession, table: str, batch: DataFrame, merge) -> None:
-    """Copy-on-write merge: write merge(current, batch) to a new folder, then repoint the table.
-
-    Readers see either the old or the new version; a failed merge leaves the
-    table on its old folder.
-    """
-    from encore.session import fresh_dir
-
-    current = spark.table(table)
-    merged = merge(current, batch)
-    location = fresh_dir(spark, "version")
-    merged.write.parquet(location)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
-
-
 KEY_BUCKET = "_bucket"
 
 

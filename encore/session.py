@@ -35,9 +35,18 @@ def fresh_namespace(spark: SparkSession, label: str) -> str:
     name = f"encore_{label}_{uuid.uuid4().hex[:10]}"
     location = fresh_dir(spark, label)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+    _own_namespaces.add(name)
     return name
 
 
+_own_namespaces: set[str] = set()
+
+
+def made_here(namespace: str) -> bool:
+    """Whether this run created the namespace, with :func:`fresh_namespace`."""
+    return namespace in _own_namespaces
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -52,7 +52,8 @@ def is_blank(body: Column) -> Column:
     return body.isNull() | body.rlike(r"^\s*$")
 
 
-def _one_object(body: Column) -> Column:
+def is_object(body: Column) -> Column:
+    """Whether a text is exactly one JSON object, apart from white space around it."""
     trimmed = F.trim(body, F.lit(" \t\r\n"))
     # Wrapping the text in brackets makes "{..}{..}" invalid (NULL) and "{..},{..}" length 2.
     # "{..}{..}" gives NULL, which must count as "not one object", never as unknown.
@@ -76,7 +77,9 @@ def _typed(raw: Column, name: str, dtype: str, width: int | None) -> tuple[Colum
     number = F.when(text.rlike(_NUMBER), text)
     if dtype in _INT_RANGE:
         lo, hi = _INT_RANGE[dtype]
-        exact = number.try_cast(dtype)
+        # Most numbers are written as they print again; only the others need the patterns below.
+        plain = text.try_cast(dtype)
+        exact = F.coalesce(F.when(plain.cast("string") == text, plain), number.try_cast(dtype))
         dec = F.when(~number.rlike(_FRACTION), number.try_cast("decimal(38,18)"))
         integral = dec.isNotNull() & (dec == F.floor(dec)) & dec.between(lo, hi)
         value = F.coalesce(exact, F.when(integral, dec.cast(dtype)))
@@ -114,7 +117,7 @@ def parse_json_rows(
     ).select(*keep, "_body", F.col("_p.v").alias("_v"))
     texts = parsed.select(
         *keep,
-        (F.col("_v").isNotNull() & _one_object(F.col("_body"))).alias("_shaped"),
+        (F.col("_v").isNotNull() & is_object(F.col("_body"))).alias("_shaped"),
         *[F.variant_get(F.col("_v"), path, "string").alias(f"_raw_{name}")
           for (name, _), path in zip(spec.columns, paths)])
     values, reasons = [], [F.when(~F.col("_shaped"), F.lit("not exactly one JSON object"))]

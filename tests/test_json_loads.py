@@ -9,7 +9,7 @@ import pytest
 
 from encore.plans import staging
 from encore.session import fresh_namespace, session_conf
-from encore.sources.jsonload import LoadError
+from encore.sources.jsonload import EVENT_JSON_PATHS, LoadError
 
 from rows import event, files_frame, line, lines_frame, song
 
@@ -114,35 +114,55 @@ def test_dedupe_and_late_lines(spark):
 
 
 def test_resume_after_stops_equals_one_run(spark):
-    lines = spark.createDataFrame(
-        [(f"log_data/f{f:02d}.json", i + 1, line(itemInSession=i, sessionId=f))
-         for f in range(12) for i in range(3)], "file string, line_no int, body string")
+    rows = [(f"log_data/f{f:02d}.json", i + 1, line(itemInSession=i, sessionId=f) if i < 3 else ["{", " "][f % 2])
+            for f in range(12) for i in range(4)]
+    lines = spark.createDataFrame(rows, "file string, line_no int, body string")
     namespace = fresh_namespace(spark, "resume_test")
-    staging.resume_load(spark, lines, namespace, files_per_commit=2, stop_after=1)
-    partial = staging.resume_load(spark, lines, namespace, files_per_commit=2, stop_after=2).count()
+    staging.resume_load(spark, lines, namespace, lines_per_commit=8, stop_after=1)
+    partial = staging.resume_load(spark, lines, namespace, lines_per_commit=8, stop_after=2).count()
     assert 0 < partial < 36
-    done = staging.resume_load(spark, lines, namespace, files_per_commit=2)
-    again = staging.resume_load(spark, lines, namespace, files_per_commit=2)
-    assert done.count() == 36 and again.count() == 36
-    assert sorted((r["file"], r["itemInSession"]) for r in again.collect()) == sorted(
-        (f"log_data/f{f:02d}.json", i) for f in range(12) for i in range(3))
+    for _ in range(2):
+        done = staging.resume_load(spark, lines, namespace, lines_per_commit=8)
+        assert sorted((r["file"], r["itemInSession"]) for r in done.collect()) == sorted(
+            (f"log_data/f{f:02d}.json", i) for f in range(12) for i in range(3))
+    bad = staging.set_aside(spark, namespace).collect()
+    assert sorted((r.file, r.line_no, r.body) for r in bad) == [(f"log_data/f{f:02d}.json", 4, "{") for f in range(0, 12, 2)]
+    assert spark.table(f"{namespace}.loaded_files").agg({"line_count": "sum"}).first()[0] == 48
 
 
-def test_resume_needs_nothing_from_a_killed_attempt_and_takes_later_files(spark):
+def test_resume_ignores_what_a_killed_attempt_left_and_takes_later_files(spark):
     def landed(*files):
         return spark.createDataFrame([(f, i + 1, line(itemInSession=i)) for f in files for i in range(3)],
                                      "file string, line_no int, body string")
 
     namespace = fresh_namespace(spark, "resume_killed")
-    with pytest.raises(LoadError):  # stopped while the first lines were being checked
-        staging.resume_load(spark, landed("a").union(spark.createDataFrame([("a", 4, "{")], landed("a").schema)), namespace)
     assert staging.resume_load(spark, landed("a"), namespace).count() == 3
-    # Stopped between a file's data and its ledger entry: the data is there, the entry is not.
-    spark.table(f"{namespace}.staging_events_by_file").drop("file").selectExpr("*", "'b' AS file").write.insertInto(
-        f"{namespace}.staging_events_by_file")
-    done = staging.resume_load(spark, landed("a", "b", "c"), namespace)
-    assert sorted(r["file"] for r in done.collect()) == ["a"] * 3 + ["b"] * 3 + ["c"] * 3
-    assert sorted(tuple(r) for r in spark.table(f"{namespace}.loaded_files").collect()) == [("a", 3), ("b", 3), ("c", 3)]
+    # Stopped between a file's lines and its ledger entry: the lines are there, the entry is not.
+    spark.table(f"{namespace}.lines_by_load").drop("load_id", "file").selectExpr("'b' AS file", "*", "'killed' AS load_id").write.insertInto(
+        f"{namespace}.lines_by_load")
+    done = staging.resume_load(spark, landed("a", "b", None), namespace)
+    assert sorted(r["file"] or "" for r in done.collect()) == [""] * 3 + ["a"] * 3 + ["b"] * 3
+    assert staging.resume_load(spark, landed("a", "b", None), namespace).count() == 9
+
+
+def test_folders_of_raw_files_load_at_any_depth(spark, tmp_path):
+    """Made-up files: two good lines and a bad one in nested folders, and song files over several lines."""
+    logs = {"log data/2024/03/a.json": line(itemInSession=1) + "\n\n" + "{\n", "log data/deep/er/ü+b 1%.txt": line(itemInSession=2)}
+    songs = {"A/B/one.json": json.dumps(song(), indent=2), "A/two": "", "three.json": "[1]"}
+    for root, files in (("logs", logs), ("songs", songs)):
+        for name, body in files.items():
+            (tmp_path / root / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / root / name).write_text(body, encoding="utf-8")
+    (tmp_path / "paths.json").write_text(json.dumps({"jsonpaths": list(EVENT_JSON_PATHS)}))
+    (tmp_path / "short.json").write_text(json.dumps({"jsonpaths": list(EVENT_JSON_PATHS[:17])}))
+    namespace = fresh_namespace(spark, "folders")
+    got = staging.load_log_folder(spark, f"{tmp_path}/logs", f"{tmp_path}/paths.json", namespace).collect()
+    assert {(r.file, r.itemInSession) for r in got} == set(zip(logs, (1, 2)))
+    assert [(r.file, r.body) for r in spark.table(f"{namespace}.quarantine_events").collect()] == [("log data/2024/03/a.json", "{")]
+    assert [r.file for r in staging.load_song_folder(spark, f"file://{tmp_path}/songs/", namespace).collect()] == ["A/B/one.json"]
+    assert [r.file for r in spark.table(f"{namespace}.quarantine_songs").collect()] == ["three.json"]
+    with pytest.raises(LoadError, match="17 JSON paths"):
+        staging.load_log_folder(spark, f"{tmp_path}/missing", f"{tmp_path}/short.json", namespace)
 
 
 def test_quarantine_keeps_each_bad_line_as_it_came(spark):

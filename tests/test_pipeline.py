@@ -6,8 +6,10 @@ import json
 
 import pytest
 
-from encore.plans import pipeline, warehouse
+from encore.plans import pipeline, staging, warehouse
 from encore.session import fresh_namespace
+from encore.sources.tables import log_lines
+from encore.tables import ALL_TABLES
 
 from rows import BASE_TS, files_frame, line, lines_frame, song
 
@@ -93,3 +95,28 @@ def test_publish_and_reset_delete_nothing(spark, clean_inputs):
     warehouse.reset(spark, live)
     assert all(n == 0 for n in pipeline.table_counts(spark, live).values())
     assert loaded["songplays"] > 0
+
+
+def test_rerun_over_rows_that_pass_every_check(spark, tiny):
+    got = {r.table_name: r.row_count for r in pipeline.etl_rerun_append(spark, tiny).collect()}
+    lines = staging.loaded_lines(staging.complete_lines(log_lines(spark, tiny)))
+    assert got["staging_events"] == 2 * lines.count() > 0
+    assert got["time"] == 3 * lines.where("page = 'NextSong'").count() and got["songplays"] > 0
+
+
+def test_set_up_drops_all_it_may_and_nothing_else(spark):
+    own, other = fresh_namespace(spark, "own"), fresh_namespace(spark, "other")
+    for namespace in (own, other):
+        spark.range(3).write.saveAsTable(f"{namespace}.undeclared")
+    for _ in range(2):
+        warehouse.set_up(spark, own)
+        assert {t.name for t in spark.catalog.listTables(own)} == {spec.name for spec in ALL_TABLES}
+    assert spark.table(f"{other}.undeclared").count() == 3
+    spark.sql("CREATE DATABASE elsewhere")  # not made by the library
+    spark.range(3).write.saveAsTable("elsewhere.kept")
+    with pytest.raises(ValueError, match="kept"):
+        warehouse.set_up(spark, "elsewhere")
+    assert spark.table("elsewhere.kept").count() == 3
+    for _ in range(2):
+        warehouse.set_up(spark, "new_warehouse")
+        assert all(n == 0 for n in pipeline.table_counts(spark, "new_warehouse").values())
