@@ -1,6 +1,7 @@
 """Approximate answers over the whole log with bounded memory.
 
-* distinct listeners per title: HyperLogLog++ (``approx_count_distinct``);
+* distinct listeners per title: one DataSketches HLL sketch per title, which
+  takes a few bytes per listener until a title has many of them;
 * daily active users: DataSketches HLL sketches per day, kept as binary
   values so days and batches merge with ``hll_union_agg``;
 * session quantiles: ``percentile_approx`` (a Greenwald-Khanna summary);
@@ -24,7 +25,7 @@ from encore.plans.reports import sessions
 from encore.session import work_root
 from encore.sources.tables import listen_events
 
-LISTENER_RSD = 0.01      # relative standard deviation of the per-title estimate
+TITLE_SKETCH_LG_K = 14   # as below; titles with few listeners keep short lists instead of buckets
 DAY_SKETCH_LG_K = 14     # 2^14 buckets: about 0.8% relative standard error
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.005
@@ -38,15 +39,15 @@ def _titled(events: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- distinct counts
 
 
-def listeners_per_song(events: DataFrame, rsd: float = LISTENER_RSD) -> DataFrame:
+def listeners_per_song(events: DataFrame, lg_k: int = TITLE_SKETCH_LG_K) -> DataFrame:
     """Estimated distinct listeners of every logged title (titled plays with a user)."""
     plays = _titled(events).where(has_user("userid"))
-    return plays.groupBy("song").agg(
-        F.approx_count_distinct(user_id_int("userid"), rsd).cast("bigint").alias("listeners_est"))
+    sketch = F.hll_sketch_agg(user_id_int("userid"), lg_k)
+    return plays.groupBy("song").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("listeners_est"))
 
 
 def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct listeners of every logged title (HyperLogLog++)."""
+    """Estimated distinct listeners of every logged title, from HLL sketches."""
     return listeners_per_song(listen_events(spark, data_dir))
 
 

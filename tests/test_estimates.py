@@ -28,6 +28,17 @@ def test_listeners_per_song_within_tolerance(spark, small):
     assert (est[exact[exact == 1].index] == 1).all()
 
 
+def test_listeners_of_crowded_titles_within_tolerance(spark):
+    crowds = [1, 2, 100, 1500, 3000, 40_000]
+    plays = spark.range(max(crowds)).select(
+        F.lit("NextSong").alias("page"), F.col("id").cast("string").alias("userid"),
+        F.explode(F.array(*[F.lit(n) for n in crowds])).alias("crowd")).where("id < crowd")
+    events = plays.select("page", "userid", F.col("crowd").cast("string").alias("song")).repartition(7)
+    got = {int(r["song"]): r["listeners_est"] for r in sketches.listeners_per_song(events.union(events)).collect()}
+    assert set(got) == set(crowds) and got[1] == 1
+    assert all(abs(got[n] - n) <= 0.05 * n for n in crowds)
+
+
 def test_daily_users_within_three_percent(spark, small):
     events = listen_events(spark, small)
     got = {r["day"]: r["users_est"] for r in sketches.approx_daily_active_users(spark, small).collect()}

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
 from encore.operators import star as star_ops
-from encore.plans import reports, users
+from encore.plans import reports, sketches, users
 from encore.plans import star as star_jobs
 from encore.session import session_conf
 
@@ -48,3 +49,9 @@ def test_small_dimension_is_broadcast_after_its_size_check(spark):
         assert "BroadcastHashJoin" in plan
         big = _plan(star_ops.join_dimension(fact, dim, fact["d"] == dim["d2"], max_rows=3))
         assert "BroadcastHashJoin" not in big and "SortMergeJoin" in big
+
+
+def test_listener_estimates_shuffle_one_short_value_per_title(spark, tiny):
+    # Buckets in columns of their own would take their full size for titles with one listener, too.
+    plan = _plan(sketches.approx_listeners_per_song(spark, tiny))
+    assert re.findall(r"Exchange\s*\nInput \[(\d+)\]", plan) == ["2"]
