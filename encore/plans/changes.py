@@ -137,14 +137,25 @@ def store_by_owner(rows: DataFrame, table: str, owner: Column, unclear: Column)
     owned.write.partitionBy("part").saveAsTable(table)
 
 
+def marked_rows(stored: DataFrame, users: DataFrame) -> DataFrame:
+    """``stored`` rows with ``gone``: whether they are unclear or belong to one of ``users`` (owner).
+
+    The ids are written out first, so that Spark knows how few they are and sends them
+    to the rows. Rows without an owner take no part in the join: they would all meet in one task.
+    """
+    listed = _stored(users.select(F.col("owner").alias("listed")).where("listed IS NOT NULL").distinct(), "listed")
+    owned, nobodys = stored.where(F.col("part") != NOBODY), stored.where(F.col("part") == NOBODY)
+    found = owned.join(listed, F.expr("owner = listed"), "left").withColumn("gone", F.col("unclear") | F.col("listed").isNotNull())
+    return found.drop("listed").union(nobodys.withColumn("gone", F.col("unclear")))
+
+
 def erase(spark: SparkSession, table: str, users: DataFrame) -> tuple[int, int, int]:
     """Rewrite ``table`` without the rows of ``users`` (owner) and without unclear rows: (before, erased, left).
 
     The old files of every part with an erased row are replaced, so no stored file holds one afterwards.
     """
     stored = spark.table(table)
-    gone = F.col("unclear") | F.col("listed").isNotNull()
-    marked = stored.join(users.select(F.col("owner").alias("listed")).distinct(), F.expr("owner = listed"), "left").withColumn("gone", gone)
+    marked = marked_rows(stored, users)
     parts = {r["part"]: r for r in marked.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.count_if("gone").alias("erased")).collect()}
     touched = [p for p, r in parts.items() if r["erased"]]
     emptied = [p for p in touched if parts[p]["erased"] == parts[p]["rows"]]

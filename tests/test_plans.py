@@ -9,9 +9,9 @@ import re
 from pyspark.sql import functions as F
 
 from encore.operators import star as star_ops
-from encore.plans import reports, sketches, users
+from encore.plans import changes, reports, sketches, users
 from encore.plans import star as star_jobs
-from encore.session import session_conf
+from encore.session import fresh_namespace, session_conf
 
 
 def _plan(df) -> str:
@@ -55,3 +55,12 @@ def test_listener_estimates_shuffle_one_short_value_per_title(spark, tiny):
     # Buckets in columns of their own would take their full size for titles with one listener, too.
     plan = _plan(sketches.approx_listeners_per_song(spark, tiny))
     assert re.findall(r"Exchange\s*\nInput \[(\d+)\]", plan) == ["2"]
+
+
+def test_an_erasure_sends_few_users_to_the_stored_rows(spark):
+    table = f"{fresh_namespace(spark, 'few_users')}.log"
+    changes.store_by_owner(spark.range(100), table, F.nullif("id", F.lit(5)), F.col("id") == 5)
+    users = spark.range(3_000_000).where("id % 1000000 = 7").select(F.col("id").alias("owner"))  # few, out of many rows
+    marked = changes.marked_rows(spark.table(table), users)
+    assert "BroadcastHashJoin" in _plan(marked) and "SortMergeJoin" not in _plan(marked)
+    assert sorted(r["id"] for r in marked.where("gone").collect()) == [5, 7]
