erase_users: rewrite stored rows in smaller tasks, which do not spill

Symptom: Erasing users from a large table spills to disk while the remaining rows are written back.
Evidence: Each writing task first sorts its whole rows by part. On 9.7 million log rows (8 tasks at once, 4 GB heap) a task took up to 386 MB for that and the rewrite spilled 537 MB.
Fix: The rewrite reads at most 16 MB of stored files in a task. A stored file holds one part, so this hardly adds files (221 instead of 178; 260 before the erasure).
Effect: at 1 GB of input CPU 1280 -> 1203 s, shuffle 0.00 -> 0.00 GB, spill 0.14 -> 0.00 GB, read 2.32 -> 2.33 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 906 -> 839 MB; at 6 GB of input CPU 4856 -> 4565 s, shuffle 0.00 -> 0.00 GB, spill 17.29 -> 8.02 GB, read 14.63 -> 14.31 GB, longest task 79 -> 67 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 1156 -> 1240 s, shuffle 0.00 -> 0.00 GB, spill 0.14 -> 0.00 GB, read 2.38 -> 2.40 GB, longest task 34 -> 41 s, peak JVM execution memory of a task 906 -> 839 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -125,6 +127,7 @@ def backfill_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PARTS = 64
 NOBODY = -1  # the part of rows that have no user id
+TASK_SHARE = 16 << 20  # bytes of stored files that a task of an erasure reads at most
 
 
 def store_by_owner(rows: DataFrame, table: str, owner: Column, unclear: Column) -> None:
@@ -149,6 +152,16 @@ def marked_rows(stored: DataFrame, users: DataFrame) -> DataFrame:
     return found.drop("listed").union(nobodys.withColumn("gone", F.col("unclear")))
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """While this holds, a task reads ``TASK_SHARE`` of stored files at most, or less if the session says so.
+
+    A task that writes to parts first sorts all its rows by part, and spills those that do not
+    fit. A stored file holds one part, so that smaller tasks do not cut the parts into many files.
+    """
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return session_conf(spark, "spark.sql.files.maxPartitionBytes", str(min(usual, TASK_SHARE)))
+
+
 def erase(spark: SparkSession, table: str, users: DataFrame) -> tuple[int, int, int]:
     """Rewrite ``table`` without the rows of ``users`` (owner) and without unclear rows: (before, erased, left).
 
@@ -160,8 +173,8 @@ def erase(spark: SparkSession, table: str, users: DataFrame) -> tuple[int, int,
     touched = [p for p, r in parts.items() if r["erased"]]
     emptied = [p for p in touched if parts[p]["erased"] == parts[p]["rows"]]
     if touched:
-        kept = _stored(marked.where(F.col("part").isin(touched) & ~F.col("gone")).select(*stored.columns), "kept")
-        with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        with small_tasks(spark), session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            kept = _stored(marked.where(F.col("part").isin(touched) & ~F.col("gone")).select(*stored.columns), "kept")
             kept.write.insertInto(table, overwrite=True)
         columns = ", ".join(f"`{c}`" for c in stored.columns if c != "part")
         with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):

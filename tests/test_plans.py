@@ -6,6 +6,7 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from encore.operators import star as star_ops
@@ -64,3 +65,22 @@ def test_an_erasure_sends_few_users_to_the_stored_rows(spark):
     marked = changes.marked_rows(spark.table(table), users)
     assert "BroadcastHashJoin" in _plan(marked) and "SortMergeJoin" not in _plan(marked)
     assert sorted(r["id"] for r in marked.where("gone").collect()) == [5, 7]
+
+
+def test_an_erasure_rewrites_few_stored_files_in_one_task(spark, monkeypatch):
+    kept, insert = [], DataFrameWriter.insertInto
+
+    def counted(writer, table, overwrite=None):
+        kept.append(len(writer._df.inputFiles()))  # one for each task that read stored files
+        insert(writer, table, overwrite)
+
+    table = f"{fresh_namespace(spark, 'few_files')}.log"
+    rows = spark.sql("SELECT nullif(id % 400, 9) AS user, nullif(id % 3, 0) AS text FROM range(800)")  # each row twice, some NULL
+    changes.store_by_owner(rows.coalesce(1), table, F.col("user"), F.lit(False))
+    touched = len(spark.table(table).where("owner % 2 = 0").select("part").distinct().collect())
+    monkeypatch.setattr(DataFrameWriter, "insertInto", counted)
+    with session_conf(spark, "spark.sql.files.minPartitionNum", "1"):  # else small tables are cut by the number of cores
+        assert changes.erase(spark, table, spark.range(0, 400, 2).select(F.col("id").alias("owner"))) == (800, 400, 400)
+    assert touched > 50 and len(kept) == 1 and kept[0] >= touched / 4  # opening a file counts as reading 4 MB
+    left = sorted(map(str, spark.table(table).select("user", "text").collect()))
+    assert left == sorted(map(str, rows.where("user IS NULL OR user % 2 = 1").collect()))
