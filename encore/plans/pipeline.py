@@ -70,7 +70,7 @@ def _run_steps(steps: list[tuple[str, Callable[[], int]]]) -> list[tuple[str, in
 
 
 def _counted_append(df: DataFrame, namespace: str, spec: TableSpec,
-                    buckets: int | None = None) -> int:
+                    buckets: int | None = None, placed: bool = False) -> int:
     """Check, append with the declared layout, and return how many rows were appended.
 
     The count is the stored table's row count after the commit minus before
@@ -78,7 +78,7 @@ def _counted_append(df: DataFrame, namespace: str, spec: TableSpec,
     """
     warehouse.create_table(df.sparkSession, namespace, spec, buckets)
     before = warehouse.read(df.sparkSession, namespace, spec.name).count()
-    jsonload.strict_write(lambda: warehouse.append(df, namespace, spec))
+    jsonload.strict_write(lambda: warehouse.append(df, namespace, spec, placed=placed))
     return warehouse.read(df.sparkSession, namespace, spec.name).count() - before
 
 
@@ -155,7 +155,7 @@ def load_star(spark: SparkSession, events: DataFrame, catalog: DataFrame, namesp
         ("users", lambda: _counted_append(star.users(events), namespace, USERS, buckets)),
         ("songs", lambda: _counted_append(star.songs(catalog), namespace, SONGS, buckets)),
         ("artists", lambda: _counted_append(star.artists(catalog), namespace, ARTISTS, buckets)),
-        ("time", lambda: _counted_append(star.time(events, ts_precision), namespace, TIME, buckets)),
+        ("time", lambda: _counted_append(star.time(warehouse.in_order(events, "ts"), ts_precision), namespace, TIME, buckets, placed=True)),
         ("songplays", fact),
     ]
     return _run_steps(steps)

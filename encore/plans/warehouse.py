@@ -131,6 +131,11 @@ def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{namespace}.{table}")
 
 
+def in_order(df: DataFrame, column: str) -> DataFrame:
+    """The rows in ranges of ``column``, one for each partition and sorted within it."""
+    return df.repartitionByRange(shuffle_partitions(df.sparkSession), F.col(column)).sortWithinPartitions(column)
+
+
 def laid_out(df: DataFrame, spec: TableSpec, buckets: int) -> DataFrame:
     """Rows arranged for the spec's layout before the write.
 
@@ -140,17 +145,20 @@ def laid_out(df: DataFrame, spec: TableSpec, buckets: int) -> DataFrame:
     Other sorted tables are range-partitioned and sorted so each file covers
     one key range in order.
     """
-    n = shuffle_partitions(df.sparkSession)
     if spec.bucket_by:
         return df.repartition(buckets, F.col(spec.bucket_by))
     if spec.sort_by:
-        return df.repartitionByRange(n, F.col(spec.sort_by)).sortWithinPartitions(spec.sort_by)
+        return in_order(df, spec.sort_by)
     return df
 
 
 def append(df: DataFrame, namespace: str, spec: TableSpec, check: bool = True,
-           name: str | None = None) -> None:
-    """Append by column position (INSERT INTO t SELECT ...), checked first."""
+           name: str | None = None, placed: bool = False) -> None:
+    """Append by column position (INSERT INTO t SELECT ...), checked first.
+
+    ``placed`` rows are written as they lie: they were made from rows :func:`in_order`,
+    so that only the columns they are made from had to be shuffled.
+    """
     if len(df.columns) != len(spec.columns):
         raise ValueError(
             f"{spec.name} has {len(spec.columns)} columns, the result has {len(df.columns)}")
@@ -159,8 +167,9 @@ def append(df: DataFrame, namespace: str, spec: TableSpec, check: bool = True,
     if check:
         typed = guarded(typed, spec)
     table = qualified(namespace, name or spec.name)
+    rows = typed if placed else laid_out(typed, spec, stored_buckets(df.sparkSession, table))
     try:
-        laid_out(typed, spec, stored_buckets(df.sparkSession, table)).write.insertInto(table)
+        rows.write.insertInto(table)
     except Exception as error:
         violation = violation_from(error)
         if violation is None:

@@ -6,13 +6,15 @@ import contextlib
 import io
 import re
 
+import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from encore.operators import star as star_ops
-from encore.plans import changes, reports, sketches, users
+from encore.plans import changes, pipeline, reports, sketches, users, warehouse
 from encore.plans import star as star_jobs
 from encore.session import fresh_namespace, session_conf
+from encore.tables import TIME
 
 
 def _plan(df) -> str:
@@ -84,3 +86,27 @@ def test_an_erasure_rewrites_few_stored_files_in_one_task(spark, monkeypatch):
     assert touched > 50 and len(kept) == 1 and kept[0] >= touched / 4  # opening a file counts as reading 4 MB
     left = sorted(map(str, spark.table(table).select("user", "text").collect()))
     assert left == sorted(map(str, rows.where("user IS NULL OR user % 2 = 1").collect()))
+
+
+@pytest.mark.parametrize("job", [pipeline.etl_star])
+def test_the_time_table_shuffles_only_its_start_times(spark, tiny, monkeypatch, job):
+    shuffled, insert = [], DataFrameWriter.insertInto
+
+    def explained(writer, table, overwrite=None):
+        if table.endswith("`time`"):
+            shuffled.extend(re.findall(r"Exchange\s*\nInput \[(\d+)\]", _plan(writer._df)))
+        insert(writer, table, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", explained)
+    job(spark, tiny)
+    assert shuffled == ["1"]
+
+
+def test_times_made_from_ordered_plays_are_the_same(spark):
+    events = spark.sql("SELECT if(id % 7 = 0, 'Home', 'NextSong') AS page, nullif(1710720000000 + id % 50 * 7919000, 1710720000000) AS ts FROM range(300)")
+    namespace = fresh_namespace(spark, "times")
+    warehouse.create_table(spark, namespace, TIME)
+    warehouse.append(star_ops.time(warehouse.in_order(events, "ts")), namespace, TIME, check=False, placed=True)
+    stored = warehouse.read(spark, namespace, "time")
+    assert sorted(map(str, stored.collect())) == sorted(map(str, star_ops.time(events).collect()))  # repeats and NULL, too
+    assert pipeline.stored_sorted(spark, warehouse.qualified(namespace, "time"), "start_time")
