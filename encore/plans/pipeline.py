@@ -337,11 +337,11 @@ def write_star_layout(spark: SparkSession, data_dir: str, buckets: int = 16) ->
     catalog = staged_songs(song_catalog(spark, data_dir))
     builders = {"songplays": star.songplays(events, star.songs(catalog)),
                 "songs": star.songs(catalog), "users": star.users(events),
-                "artists": star.artists(catalog), "time": star.time(events)}
+                "artists": star.artists(catalog), "time": star.time(warehouse.in_order(events, "ts"))}
     rows = []
     for spec in (SONGPLAYS, SONGS, USERS, ARTISTS, TIME):
         warehouse.create_table(spark, namespace, spec, buckets)
-        warehouse.append(builders[spec.name], namespace, spec, check=False)
+        warehouse.append(builders[spec.name], namespace, spec, check=False, placed=spec is TIME)
         name = warehouse.qualified(namespace, spec.name)
         count = spark.table(name).count()
         rows.append((spec.name, count, stored_sorted(spark, name, spec.sort_by)))

@@ -88,7 +88,7 @@ def test_an_erasure_rewrites_few_stored_files_in_one_task(spark, monkeypatch):
     assert left == sorted(map(str, rows.where("user IS NULL OR user % 2 = 1").collect()))
 
 
-@pytest.mark.parametrize("job", [pipeline.etl_star])
+@pytest.mark.parametrize("job", [pipeline.etl_star, pipeline.write_star_layout])
 def test_the_time_table_shuffles_only_its_start_times(spark, tiny, monkeypatch, job):
     shuffled, insert = [], DataFrameWriter.insertInto
 
